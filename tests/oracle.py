@@ -43,11 +43,29 @@ def normalise(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
+def _close(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def compare(df, folder: str, sql: str, digits: int = 6) -> tuple[Counter, Counter]:
-    """(rows only in Spark, rows only in DuckDB), as multisets."""
-    got = normalise(df.collect(), digits)
-    want = normalise(duck(folder).execute(sql).fetchall(), digits)
-    return got - want, want - got
+    """(rows only in Spark, rows only in DuckDB), as multisets; floats match within 1e-9."""
+    got = Counter(tuple(_norm(v, 12) for v in r) for r in df.collect())
+    want = Counter(tuple(_norm(v, 12) for v in r) for r in duck(folder).execute(sql).fetchall())
+    extra, missing = got - want, want - got
+    for row in list(extra):
+        for other in list(missing):
+            while extra[row] and missing[other] and _close(row, other):
+                extra[row] -= 1
+                missing[other] -= 1
+    return +extra, +missing
 
 
 def assert_same(df, folder: str, sql: str, digits: int = 6) -> None:
