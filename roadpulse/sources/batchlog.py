@@ -64,6 +64,8 @@ class BatchLog:
         schema = T.StructType(
             [*self.schema.fields, T.StructField("batch_id", T.LongType())]
         )
+        if not self.exists(spark):
+            return spark.createDataFrame([], schema)
         return spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
 
 

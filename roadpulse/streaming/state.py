@@ -1,0 +1,52 @@
+"""Versioned state for micro-batch jobs: batch N reads the newest version before N, writes version N.
+
+A retried or restarted batch N reads the same previous version and rewrites
+its own, so state never double-counts. Versions are small by construction:
+callers keep only what the watermark has not yet closed.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_VERSION = re.compile(r"batch_id=(-?\d+)$")
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Completed versions under root (folders with a _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        m = _VERSION.search(status.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(m.group(1)))
+    return sorted(found)
+
+
+class VersionedState:
+    def __init__(self, root: str, schema: T.StructType):
+        self.root = root
+        self.schema = schema
+
+    def latest_before(self, spark: SparkSession, batch_id: int) -> int | None:
+        older = [v for v in _versions(spark, self.root) if v < batch_id]
+        return older[-1] if older else None
+
+    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        v = self.latest_before(spark, batch_id)
+        if v is None:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(f"{self.root}/batch_id={v}")
+
+    def read_latest(self, spark: SparkSession) -> DataFrame:
+        return self.read_before(spark, 1 << 62)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
