@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.feeds import ALERTS, JAMS
 from roadpulse.operators import analytics as A
+from roadpulse.operators import graph as G
 from roadpulse.operators import messages as M
 from roadpulse.operators import reports as R
 from roadpulse.plans import oracle_sql as Q
@@ -200,3 +201,13 @@ FROM (SELECT commune FROM ({_J}) j UNION ALL SELECT commune FROM ({_A}) a) c
 WHERE commune IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT commune) >= 2
 """
+
+
+def street_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of streets linked by slow jams running from one street to the next."""
+    return G.components(G.links(slow_jams(spark, folder)))
+
+
+def street_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-walk rank of streets by slow traffic flowing into them along jam links."""
+    return G.random_walk_rank(G.links(slow_jams(spark, folder)), damping=0.85)
