@@ -94,12 +94,18 @@ def reject_reason(parse_ok: Column, id_col: Column, time_col: Column) -> Column:
 
 
 def rejects(decoded_any: DataFrame) -> DataFrame:
-    """Messages (once each, however often landed) that cannot be kept, with the reason."""
+    """Messages (once each, however often landed) that cannot be kept, with the reason.
+
+    Rows collapse to messages before the reason is filtered on: a filter on
+    parsed fields would be pushed under the parse into the scan and parse every
+    message a second time.
+    """
     reason = reject_reason(F.col("parse_ok"), F.col("id"), F.col("event_time"))
     return (
         decoded_any.select(*MESSAGE_KEY, reason.alias("reason"))
+        .groupBy(*MESSAGE_KEY)
+        .agg(F.first("reason").alias("reason"))
         .where(F.col("reason").isNotNull())
-        .dropDuplicates(MESSAGE_KEY)
     )
 
 
@@ -111,16 +117,22 @@ def kept(decoded: DataFrame, feed: Feed) -> DataFrame:
 def dedup_first_arrival(decoded: DataFrame, feed: Feed) -> DataFrame:
     """One row per (id, event time): the first to arrive (broker time, partition, offset).
 
-    A hash aggregate with a map-side partial min_by, so repeated keys collapse
-    before the shuffle. Arrival columns of the kept message are returned.
+    An aggregate with a map-side partial min_by, so repeated keys collapse
+    before the shuffle (sort-based: the buffer is a struct, so it spills
+    rather than fails on a hot key). Arrival columns of the kept message are
+    returned.
     """
     key = [feed.id_column, "timestamp"]
     rest = [c for c in feed.columns if c not in key]
     first = F.min_by(F.struct(*rest, *ARRIVAL), F.struct(*ARRIVAL)).alias("r")
+    # Rows without an id or time form null-key groups, dropped after grouping
+    # through an aggregate flag: a filter on the keys themselves would be pushed
+    # under the parse into the scan and parse every message a second time.
+    complete = F.bool_and(F.col(feed.id_column).isNotNull() & F.col("timestamp").isNotNull()).alias("complete")
     return (
-        kept(decoded, feed)
-        .groupBy(*key)
-        .agg(first)
+        decoded.groupBy(*key)
+        .agg(first, complete)
+        .where(F.col("complete"))
         .select(*key, *[F.col(f"r.{c}").alias(c) for c in rest + ARRIVAL])
         .select(*feed.columns, *ARRIVAL)
     )

@@ -80,9 +80,14 @@ def delay_audit(decoded_any: DataFrame, delay: str = WATERMARK_DELAY) -> DataFra
     """Per topic and UTC event day: kept messages, late and early ones, and the longest delay."""
     reason = reject_reason(F.col("parse_ok"), F.col("id"), F.col("event_time"))
     kept = (
-        decoded_any.where(reason.isNull())
+        decoded_any.select(*MESSAGE_KEY, "broker_time", "event_time", reason.alias("reason"))
         .groupBy(*MESSAGE_KEY)
-        .agg(F.first("broker_time").alias("broker_time"), F.first("event_time").alias("event_time"))
+        .agg(
+            F.first("broker_time").alias("broker_time"),
+            F.first("event_time").alias("event_time"),
+            F.first("reason").alias("reason"),
+        )
+        .where(F.col("reason").isNull())
     )
     delay_us = F.unix_micros("broker_time") - F.unix_micros("event_time")
     return (
