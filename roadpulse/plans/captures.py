@@ -220,3 +220,13 @@ SELECT t.url, t.city, count(v.visit_id)::BIGINT AS visits, max(v.started_at) AS
 FROM t LEFT JOIN page_visits v ON v.target_url = t.url
 GROUP BY t.url, t.city
 """
+
+CAPTURE_PUBLISH_JOB_SQL = f"""
+SELECT 'jams' AS topic, idjam AS id, commune, country, streetname, streetend, speedkmh, length,
+       NULL::VARCHAR AS typealert, "timestamp"
+FROM ({_extract_sql(JAMS)}) j
+UNION ALL
+SELECT 'alerts' AS topic, idalert AS id, commune, country, streetname, NULL::VARCHAR AS streetend,
+       NULL::DOUBLE AS speedkmh, NULL::DOUBLE AS length, typealert, "timestamp"
+FROM ({_extract_sql(ALERTS)}) a
+"""

@@ -149,3 +149,32 @@ def test_replay_decodes_invalid_utf8_with_replacement(spark):
     got = sorted(M.replay(spark.createDataFrame(data, TOPIC_MESSAGE_SCHEMA)).collect(), key=lambda r: r.offset)
     assert [r.value for r in got] == [b"ok\xff\xfeend".decode("utf-8", "replace"), None, "a\x01b"]
     assert not any(isinstance(r.value, float) and math.isnan(r.value) for r in got)
+
+
+def test_published_messages_decode_to_the_deduplicated_rows(spark):
+    import os
+
+    from roadpulse.plans import messages as plans
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    published = plans.messages_encode(spark, folder)
+    landed = published.selectExpr("topic", "0 AS partition", "0L AS offset", "CAST(NULL AS TIMESTAMP) AS timestamp",
+                                  "CAST(value AS BINARY) AS value")
+    for feed, rows in ((JAMS, plans.jams_dedup), (ALERTS, plans.alerts_dedup)):
+        back = M.decode(landed, feed).select(*feed.columns).collect()
+        want = rows(spark, folder).collect()
+        assert sorted(map(tuple, back), key=str) == sorted(map(tuple, want), key=str)
+
+
+def test_surrogate_id_query_keeps_every_row(spark):
+    import os
+
+    from roadpulse.plans import messages as plans
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = plans.jams_surrogate_ids(spark, folder)
+    decoded = plans.jams_decode(spark, folder)
+    ids = [r.idjam for r in rows.select("idjam").collect()]
+    assert len(ids) == decoded.count() == len(set(ids))
+    assert all(UUID4.match(i) for i in ids)
+    assert not set(ids) & {r.idjam for r in decoded.select("idjam").collect()}

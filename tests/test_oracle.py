@@ -16,7 +16,7 @@ CASES = [
               "jams_surrogate_counts", "alerts_surrogate_counts", "commune_hourly_slow_jams",
               "jam_sliding_counts", "country_daily_alerts_by_type"]),
     (captures, ["captures_matching", "captures_last_response", "captures_valid_payload", "jams_extract",
-                "alerts_extract", "visit_status", "visit_yield_by_city", "payload_field_census",
+                "alerts_extract", "capture_publish_job", "visit_status", "visit_yield_by_city", "payload_field_census",
                 "target_visit_coverage"]),
     (history, ["jam_history_current", "alert_history_current", "jam_history_merge", "alert_history_merge",
                "jam_history_scan", "alert_history_scan", "history_changes", "jams_raw_documents",
