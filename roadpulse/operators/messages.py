@@ -96,16 +96,16 @@ def reject_reason(parse_ok: Column, id_col: Column, time_col: Column) -> Column:
 def rejects(decoded_any: DataFrame) -> DataFrame:
     """Messages (once each, however often landed) that cannot be kept, with the reason.
 
-    Rows collapse to messages before the reason is filtered on: a filter on
-    parsed fields would be pushed under the parse into the scan and parse every
-    message a second time.
+    The reason filter runs first, so only rejected rows (a small share) reach
+    the shuffle that collapses rows landed twice. Catalyst evaluates the filter
+    with the parse inside the scan; the second parse for the projection then
+    runs on the rejected rows only.
     """
     reason = reject_reason(F.col("parse_ok"), F.col("id"), F.col("event_time"))
     return (
         decoded_any.select(*MESSAGE_KEY, reason.alias("reason"))
-        .groupBy(*MESSAGE_KEY)
-        .agg(F.first("reason").alias("reason"))
         .where(F.col("reason").isNotNull())
+        .dropDuplicates(MESSAGE_KEY)
     )
 
 

@@ -36,10 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class BatchLog:
     """A table stored as one folder per write batch, read with an explicit schema."""
 
-    def __init__(self, path: str, schema: T.StructType, partition_by: Sequence[str] = ()):
+    def __init__(self, path: str, schema: T.StructType, leading: str | None = None):
+        """`leading`: a column of `schema` to lay the log out by first (`path/<leading>=v/batch_id=N/`),
+        so a reader that needs a few of its values lists only those folders."""
         self.path = path
         self.schema = schema
-        self.partition_by = list(partition_by)
+        self.leading = leading
 
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)
@@ -54,10 +56,17 @@ class BatchLog:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Replace batch `batch_id` with `rows`."""
         out = rows.select(*self.schema.fieldNames())
-        w = out.write.mode("overwrite")
-        if self.partition_by:
-            w = w.partitionBy(*self.partition_by)
-        w.parquet(f"{self.path}/batch_id={batch_id}")
+        if not self.leading:
+            out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+            return
+        # Dynamic overwrite replaces exactly the (leading value, batch) folders this batch writes.
+        (
+            out.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.leading, "batch_id")
+            .parquet(self.path)
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All batches, with `batch_id`."""
@@ -68,6 +77,15 @@ class BatchLog:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
 
+    def read_leading(self, spark: SparkSession, values: Sequence) -> DataFrame:
+        """The batches holding the given values of the leading column; other folders are not listed."""
+        schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        paths = [f"{self.path}/{self.leading}={v}" for v in values]
+        paths = [p for p in paths if path_exists(spark, p)]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], columns: Sequence[str],
                    order: Sequence[str] = ("batch_id",)) -> DataFrame:
