@@ -143,3 +143,17 @@ def test_visit_emitted_once_after_it_ends(spark):
     assert before_flush == [(1, 1), (2, 0)]
     stream.flush(spark)
     assert sorted((r.visit_id, r.seq) for r in stream.read_emitted(spark).collect()) == [(1, 1), (2, 0)]
+
+
+def test_backfill_rerun_leaves_outputs_unchanged(spark):
+    from roadpulse.plans.streams import backfill
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    root = tempfile.mkdtemp(prefix="backfill-")
+
+    def outputs(job):
+        return [sorted(map(str, df.collect())) for df in
+                (job.read_stats(spark), job.read_raw(spark), job.read_history(spark), job.read_quarantine(spark))]
+
+    first = outputs(backfill(spark, JAMS, folder, root))
+    assert outputs(backfill(spark, JAMS, folder, root)) == first
