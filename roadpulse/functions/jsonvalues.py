@@ -23,44 +23,6 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.try_parse_json(text).isNotNull() & text.rlike(_OBJECT_START), F.lit(False))
 
 
-def is_json_valid(text: Column) -> Column:
-    """True when text is strict JSON of any kind."""
-    return F.coalesce(F.try_parse_json(text).isNotNull(), F.lit(False))
-
-
-def is_json_falsy(text: Column) -> Column:
-    """True for the JSON values null, false, 0 and the empty string (numbers equal to zero)."""
-    v = F.try_parse_json(text)
-    zero = F.try_variant_get(v, "$", "double") == 0
-    kind = F.schema_of_variant(v)
-    return (
-        F.is_variant_null(v)
-        | ((kind == F.lit("BOOLEAN")) & ~F.try_variant_get(v, "$", "boolean"))
-        | ((kind == F.lit("STRING")) & (F.try_variant_get(v, "$", "string") == F.lit("")))
-        | ((kind != F.lit("STRING")) & (kind != F.lit("BOOLEAN")) & F.coalesce(zero, F.lit(False)))
-    )
-
-
-def member_is_array(text: Column, member: str) -> Column:
-    """True when the JSON object text has member `member` holding an array."""
-    return F.coalesce(
-        F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{member}", "variant")).startswith(
-            "ARRAY"
-        ),
-        F.lit(False),
-    )
-
-
-def object_elements(text: Column, member: str) -> Column:
-    """The elements of array member `member` that are JSON objects, each as JSON text.
-
-    Null, scalar and array elements are skipped; the member must be an array.
-    """
-    arr = F.try_variant_get(F.try_parse_json(text), f"$.{member}", "array<variant>")
-    objects = F.filter(arr, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    return F.transform(objects, lambda e: F.to_json(e))
-
-
 def parse_fields(text: Column, schema: T.StructType) -> Column:
     """Permissive struct of the named fields (strings keep number text; doubles take numbers only)."""
     return F.from_json(text, schema, FROM_JSON_OPTIONS)

@@ -52,11 +52,6 @@ def truncate_millis(ts: Column | str) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(1000)))
 
 
-def window_bounds(ts: Column | str, size: str, slide: str | None = None) -> Column:
-    """Epoch-aligned [start, end) event-time window struct of an instant."""
-    return F.window(_col(ts), size, slide) if slide else F.window(_col(ts), size)
-
-
 def interval_micros(duration: str) -> int:
     """Microseconds of a duration such as '10 minutes' or '15 minutes'."""
     amount, unit = duration.split()

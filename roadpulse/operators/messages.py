@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.feeds import ALERTS, FEEDS, JAMS, SLOW_SPEED_KMH, Feed
+from roadpulse.feeds import ALERTS, JAMS, SLOW_SPEED_KMH, Feed
 from roadpulse.functions.jsonvalues import is_json_object, parse_fields
 from roadpulse.functions.text import utf8_text
 from roadpulse.functions.timefmt import iso_utc_millis, parse_iso_instant
@@ -179,6 +179,3 @@ def with_surrogate_ids(decoded: DataFrame, feed: Feed) -> DataFrame:
     """
     return decoded.withColumn(feed.id_column, F.expr("uuid()"))
 
-
-def feed_of(topic: str) -> Feed:
-    return FEEDS[topic]

@@ -50,3 +50,40 @@ def write_topics(messages: DataFrame, path: str | None = None, kafka_servers: st
 def read_topics(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("topic", T.StringType())])
     return spark.read.schema(schema).parquet(path).select("topic", "value")
+
+
+def write_keyed_table(rows: DataFrame, keyspace: str, table: str, host: str | None = None) -> None:
+    """Append rows to a Cassandra table; a repeated primary key overwrites the stored row.
+
+    Needs the Cassandra connector on the classpath. The file-backed form of the
+    same table is `roadpulse.sources.batchlog.BatchLog` read with `latest_per_key`.
+    """
+    w = rows.write.format("org.apache.spark.sql.cassandra").options(keyspace=keyspace, table=table).mode("append")
+    if host:
+        w = w.option("spark.cassandra.connection.host", host)
+    w.save()
+
+
+def write_documents(rows: DataFrame, resource: str, nodes: str, id_column: str | None = None) -> None:
+    """Index rows into an Elasticsearch resource; with `id_column` a document is upserted by id.
+
+    Needs the Elasticsearch connector on the classpath. The file-backed form is a
+    `BatchLog` read with `first_per_key` (raw documents) or `latest_per_key` (statistics).
+    """
+    w = rows.write.format("org.elasticsearch.spark.sql").option("es.resource", resource).option("es.nodes", nodes)
+    if id_column:
+        w = w.option("es.mapping.id", id_column).option("es.write.operation", "upsert")
+    w.mode("append").save()
+
+
+def kafka_replay(spark: SparkSession, servers: str, topics: str = "jams,alerts") -> DataFrame:
+    """Both topics from the earliest offset as a bounded batch, in the landed-message layout."""
+    return (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topics)
+        .option("startingOffsets", "earliest")
+        .option("endingOffsets", "latest")
+        .load()
+        .select("topic", F.col("partition").cast("int"), F.col("offset").cast("bigint"), "timestamp", "value")
+    )
