@@ -73,6 +73,7 @@ def test_last_response_is_by_seq_not_time(spark):
 
 
 def test_extract_fields_and_millisecond_stamp(spark):
+    # A made-up map response for the test.
     body = ('{"jams":[{"id":1000000026015,"city":" Villa ","country":"XA","street":"S","endNode":"E",'
             '"speedKMH":"12","length":7,"level":3}],"alerts":[{"id":"a","type":"HAZARD","city":"C"}]}')
     caps = captures(spark, [(1, 0, dt.datetime(2026, 3, 2, 0, 0, 1, 123456), URL, body)])
@@ -86,6 +87,7 @@ def test_extract_fields_and_millisecond_stamp(spark):
 
 
 def test_field_census_counts_elements_and_responses(spark):
+    # Made-up map responses for the test.
     caps = captures(
         spark,
         [(1, 0, at(), URL, '{"jams":[{"id":1,"x":null},{"id":2}],"alerts":[5]}'),

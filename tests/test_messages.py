@@ -109,6 +109,7 @@ def test_slow_is_strict_and_drops_null_and_nan(spark):
 
 
 def test_encode_then_decode_returns_the_rows(spark):
+    # Made-up jam rows for the test.
     rows = spark.createDataFrame(
         [
             ("1", "Ñuñoa", None, "S1", "S2", 7.0, 1162.0, dt.datetime(2026, 3, 2, 0, 0, 22, 287000)),

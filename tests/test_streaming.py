@@ -18,7 +18,7 @@ from roadpulse.streaming.visits import LastResponseStream
 
 DAY = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
-# (id, event minute:second) per broker minute; every jam is slow. Rows e, g, i arrive
+# Made-up messages for the test: (id, event hour:minute) per broker minute; every jam is slow. Rows e, g, i arrive
 # behind the watermark (00:33 - 10 min = 00:23); i is late although its window is still open.
 SCRIPT = [
     [("a", "00:01"), ("a", "00:01"), ("b", "00:02"), ("a", "00:03")],
