@@ -34,7 +34,7 @@ def features(rows: DataFrame) -> DataFrame:
     return rows.select("*", *cats, hour_of_week("timestamp").cast("string").alias("how_cat"))
 
 
-def slow_classifier(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+def slow_classifier(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
     """One-hot street, place and hour-of-week into a logistic regression for P(slow)."""
     cols = [f"{c}_cat" for c in CATEGORIES] + ["how_cat"]
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cols]
