@@ -76,7 +76,7 @@ def components(link_rows: DataFrame) -> DataFrame:
 
 
 def random_walk_rank(link_rows: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-                     check_every: int = 10) -> DataFrame:
+                     check_every: int = 5) -> DataFrame:
     """Stationary rank with uniform teleport and dangling nodes spread uniformly.
 
     With uniform teleport the solution is r = x / sum(x), where x solves
