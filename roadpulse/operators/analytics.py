@@ -47,11 +47,13 @@ def alert_lifetimes(alerts: DataFrame) -> DataFrame:
 def sessions(rows: DataFrame, key: str, gap: str = "15 minutes", bucket: str = "1 hour") -> DataFrame:
     """Episodes per key: maximal runs of sightings each at most `gap` after the previous one.
 
-    Rows are split by (key, time bucket). Within a bucket, a window over the
-    bucket's rows finds gaps; the predecessor of a bucket's first row is the
-    latest sighting of earlier buckets, found from a per-(key, bucket) summary
-    that holds at most (time span / bucket) rows per key. The episode a row
-    belongs to is the latest episode start at or before it, carried the same way.
+    Rows are split by (key, time bucket), so no task holds all rows of a hot key.
+    One window pass over each bucket's rows marks the starts that lie inside the
+    bucket (a gap from the previous row of the same bucket). A per-(key, bucket)
+    summary, at most (time span / bucket) rows per key, settles the rest: a
+    bucket's first row starts an episode when the previous bucket's last
+    sighting is more than `gap` before it, and a row's episode is the latest
+    start at or before it (starts only grow with time).
     """
     gap_us = interval_micros(gap)
     bucket_us = interval_micros(bucket)
@@ -59,26 +61,32 @@ def sessions(rows: DataFrame, key: str, gap: str = "15 minutes", bucket: str = "
     t = rows.select(key, "timestamp", us.alias("us"), F.floor(us / bucket_us).alias("bucket"))
 
     in_bucket = Window.partitionBy(key, "bucket").orderBy("us")
-    by_bucket = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-
-    summary = t.groupBy(key, "bucket").agg(F.max("us").alias("last_us"))
-    summary = summary.withColumn("prev_us", F.max("last_us").over(by_bucket))
-
-    flagged = (
-        t.join(summary.select(key, "bucket", "prev_us"), [key, "bucket"])
-        .withColumn("before", F.coalesce(F.lag("us").over(in_bucket), F.col("prev_us")))
+    marked = (
+        t.withColumn("prev_in_bucket", F.lag("us").over(in_bucket))
+        .withColumn(
+            "inner_start",
+            F.when(F.col("us") - F.col("prev_in_bucket") > gap_us, F.col("us")),
+        )
+        .withColumn("local_start", F.max("inner_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    earlier = Window.partitionBy(key).orderBy("bucket")
+    summary = (
+        marked.groupBy(key, "bucket")
+        .agg(F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.max("inner_start").alias("inner_max"))
+        .withColumn("prev_last", F.lag("last_us").over(earlier))
         .withColumn(
-            "start_us",
-            F.when(F.col("before").isNull() | (F.col("us") - F.col("before") > gap_us), F.col("us")),
+            "first_start",
+            F.when(F.col("prev_last").isNull() | (F.col("first_us") - F.col("prev_last") > gap_us), F.col("first_us")),
         )
+        .withColumn("bucket_max_start", F.greatest("inner_max", "first_start"))
         .withColumn(
-            "local_start", F.max("start_us").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+            "carried",
+            F.max("bucket_max_start").over(earlier.rowsBetween(Window.unboundedPreceding, -1)),
         )
+        .select(key, "bucket", "first_start", "carried")
     )
-    starts = flagged.groupBy(key, "bucket").agg(F.max("start_us").alias("bucket_start"))
-    starts = starts.withColumn("carried_start", F.max("bucket_start").over(by_bucket))
-    assigned = flagged.join(starts.select(key, "bucket", "carried_start"), [key, "bucket"]).withColumn(
-        "session_us", F.coalesce("local_start", "carried_start")
+    assigned = marked.join(summary, [key, "bucket"]).withColumn(
+        "session_us", F.coalesce("local_start", "first_start", "carried")
     )
     return assigned.groupBy(key, "session_us").agg(
         F.min("timestamp").alias("session_start"),

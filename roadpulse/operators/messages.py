@@ -123,18 +123,18 @@ def dedup_first_arrival(decoded: DataFrame, feed: Feed) -> DataFrame:
     returned.
     """
     key = [feed.id_column, "timestamp"]
-    rest = [c for c in feed.columns if c not in key]
-    first = F.min_by(F.struct(*rest, *ARRIVAL), F.struct(*ARRIVAL)).alias("r")
+    first = F.min_by(F.struct(*feed.columns, *ARRIVAL), F.struct(*ARRIVAL)).alias("r")
     # Rows without an id or time form null-key groups, dropped after grouping
-    # through an aggregate flag: a filter on the keys themselves would be pushed
-    # under the parse into the scan and parse every message a second time.
+    # through an aggregate flag, and every output column (the key included) is
+    # read from the aggregate result. A filter on the grouping keys, written here
+    # or inferred later from a join on the id, would otherwise be pushed under
+    # the parse into the scan and parse every message a second time.
     complete = F.bool_and(F.col(feed.id_column).isNotNull() & F.col("timestamp").isNotNull()).alias("complete")
     return (
         decoded.groupBy(*key)
         .agg(first, complete)
         .where(F.col("complete"))
-        .select(*key, *[F.col(f"r.{c}").alias(c) for c in rest + ARRIVAL])
-        .select(*feed.columns, *ARRIVAL)
+        .select(*[F.col(f"r.{c}").alias(c) for c in feed.columns + ARRIVAL])
     )
 
 
