@@ -82,11 +82,14 @@ def member_array(payload: Column, member: str) -> Column:
     return F.try_variant_get(payload, f"$.{member}", "array<variant>")
 
 
+def _objects(payload: Column, member: str) -> Column:
+    arr = member_array(payload, member)
+    return F.filter(arr, lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNotNull())
+
+
 def object_elements(payload: Column, member: str) -> Column:
     """JSON text of the object elements of an array member (other elements skipped)."""
-    arr = member_array(payload, member)
-    objects = F.filter(arr, lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNotNull())
-    return F.transform(objects, lambda e: F.to_json(e))
+    return F.transform(_objects(payload, member), lambda e: F.to_json(e))
 
 
 def payload_falsy(payload: Column, body: Column) -> Column:
@@ -146,27 +149,32 @@ def extract(last: DataFrame, feed: Feed) -> DataFrame:
     return elements.select(*cols, "visit_id")
 
 
-def visit_status(visits: DataFrame, last: DataFrame, jams: DataFrame, alerts: DataFrame) -> DataFrame:
+def visit_status(visits: DataFrame, last: DataFrame) -> DataFrame:
     """Per page visit: what its capture yielded, and how many jams and alerts it gave.
 
     no_response: no traffic response; invalid_json: null, invalid or falsy body;
     ok: an object whose 'alerts' member is an array; no_alerts: anything else.
+    The record counts are the object elements of the last response's arrays
+    (what `extract` yields), taken in the same pass as the status, so the
+    responses are scanned and shuffled once.
     """
     p = F.col("payload")
-    status_of_last = with_payload(last).select(
+
+    def records(member: str) -> Column:
+        return F.when(payload_is_object(p), F.coalesce(F.size(_objects(p, member)), F.lit(0))).otherwise(0)
+
+    per_visit = with_payload(last).select(
         "visit_id",
         F.when(payload_falsy(p, F.col("body")), F.lit("invalid_json"))
         .when(payload_is_object(p) & member_array(p, "alerts").isNotNull(), F.lit("ok"))
         .otherwise(F.lit("no_alerts"))
         .alias("status"),
+        records(JAMS.payload_array).alias("jams"),
+        records(ALERTS.payload_array).alias("alerts"),
     )
-    n_jams = jams.groupBy("visit_id").agg(F.count(F.lit(1)).alias("jams"))
-    n_alerts = alerts.groupBy("visit_id").agg(F.count(F.lit(1)).alias("alerts"))
     return (
         visits.select("visit_id")
-        .join(status_of_last, "visit_id", "left")
-        .join(n_jams, "visit_id", "left")
-        .join(n_alerts, "visit_id", "left")
+        .join(per_visit, "visit_id", "left")
         .select(
             "visit_id",
             F.coalesce("status", F.lit("no_response")).alias("status"),

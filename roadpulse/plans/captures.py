@@ -52,10 +52,7 @@ def alerts_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def visit_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each page visit labelled no_response, invalid_json, no_alerts or ok, with record counts."""
-    last = captures_last_response(spark, folder)
-    return CP.visit_status(
-        read_table(spark, folder, "page_visits"), last, CP.extract(last, JAMS), CP.extract(last, ALERTS)
-    )
+    return CP.visit_status(read_table(spark, folder, "page_visits"), captures_last_response(spark, folder))
 
 
 def visit_yield_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +82,7 @@ def publish_records(spark: SparkSession, folder: str, out: str) -> DataFrame:
     messages = M.encode(jams, JAMS).unionByName(M.encode(alerts, ALERTS))
     topics_path = os.path.join(out, "topics")
     sinks.write_topics(messages, topics_path)
-    status = CP.visit_status(read_table(spark, folder, "page_visits"), last, jams, alerts)
+    status = CP.visit_status(read_table(spark, folder, "page_visits"), last)
     status.write.mode("overwrite").parquet(os.path.join(out, "visit_status"))
     last.unpersist()
     return published_records(sinks.read_topics(spark, topics_path))

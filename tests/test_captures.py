@@ -34,9 +34,11 @@ def _visit(spark, bodies, urls=None):
 
 def _outcome(spark, caps):
     last = CP.last_response(CP.matching(caps))
-    jams, alerts = CP.extract(last, JAMS), CP.extract(last, ALERTS)
     visits = spark.createDataFrame([(1,)], "visit_id bigint")
-    return tuple(CP.visit_status(visits, last, jams, alerts).collect()[0])[1:]
+    status = tuple(CP.visit_status(visits, last).collect()[0])[1:]
+    extracted = (CP.extract(last, JAMS).count(), CP.extract(last, ALERTS).count())
+    assert status[1:] == extracted
+    return status
 
 
 def test_visit_cases(spark):
