@@ -22,5 +22,9 @@ def read_targets_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_targets_csv(targets: DataFrame, path: str) -> None:
-    """Write a target list as a headed CSV that reads back to the same values."""
+    """Write a target list as a headed CSV that reads back to the same values.
+
+    Spaces, tabs, line breaks, quotes and U+FEFF survive; an empty value reads
+    back as null (both count as missing for the target list).
+    """
     targets.select("url", "city").write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -97,3 +97,25 @@ def test_field_census_counts_elements_and_responses(spark):
     )
     got = sorted(tuple(r) for r in CP.field_census(CP.matching(caps)).collect())
     assert got == [("jam", "id", 3, 2), ("jam", "x", 1, 1)]
+
+
+def test_targets_csv_round_trip_keeps_every_character(spark):
+    from roadpulse.sources.targets import read_targets_csv, write_targets_csv
+
+    # Made-up targets with awkward values for the test.
+    rows = [
+        ("u1", ' quoted "city", with comma '),
+        ("u2", "line\nbreak"),
+        ("\tu3", "﻿BOM"),
+        ("u4", ""),
+        ("u5", None),
+        (None, "Nowhere"),
+        ("u6", "Ñuñoa "),
+    ]
+    path = os.path.join(tempfile.mkdtemp(prefix="targets-rt-"), "targets.csv")
+    write_targets_csv(spark.createDataFrame(rows, "url string, city string"), path)
+    def missing_as_none(r):
+        return tuple(None if v == "" else v for v in r)
+
+    back = sorted(map(tuple, read_targets_csv(spark, path).collect()), key=lambda r: str(r[0]))
+    assert back == sorted(map(missing_as_none, rows), key=lambda r: str(r[0]))
