@@ -157,3 +157,22 @@ def test_backfill_rerun_leaves_outputs_unchanged(spark):
 
     first = outputs(backfill(spark, JAMS, folder, root))
     assert outputs(backfill(spark, JAMS, folder, root)) == first
+
+
+def test_both_feed_jobs_fan_out_from_one_stream(spark):
+    from roadpulse.feeds import ALERTS
+    from roadpulse.plans.streams import start_feed_jobs
+
+    root = tempfile.mkdtemp(prefix="fanout-")
+    landed = os.path.join(root, "landed")
+    os.makedirs(landed)
+    _land(landed)
+    queries = start_feed_jobs(spark, landed_messages(spark, landed, max_files_per_trigger=2),
+                              os.path.join(root, "jobs"), {}, trigger={"availableNow": True})
+    for q in queries:
+        q.awaitTermination()
+        assert q.exception() is None
+    jams = FeedStreamJob(JAMS, os.path.join(root, "jobs", "jams"))
+    alerts = FeedStreamJob(ALERTS, os.path.join(root, "jobs", "alerts"))
+    assert len(jams.read_raw(spark).collect()) == 10
+    assert alerts.read_raw(spark).collect() == []
