@@ -69,13 +69,47 @@ class BatchLog:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All batches, with `batch_id`."""
+        """All batches, with `batch_id`; after a compaction, its snapshot plus the later batches."""
         schema = T.StructType(
             [*self.schema.fields, T.StructField("batch_id", T.LongType())]
         )
         if not self.exists(spark):
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
+        batches = spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
+        upto = self.snapshot_upto(spark)
+        if upto is None:
+            return batches
+        snapshot = spark.read.schema(self.schema).parquet(self._snapshot_path(upto))
+        return snapshot.withColumn("batch_id", F.lit(upto).cast("long")).unionByName(
+            batches.where(F.col("batch_id") > upto)
+        )
+
+    # -- compaction ------------------------------------------------------------------------
+    # A snapshot folder starts with "_", so Spark's listing of the log skips it; older
+    # batches stay where they are (retention is left to the operator of the store).
+
+    def _snapshot_path(self, upto: int) -> str:
+        return f"{self.path}/_snapshots/upto={upto}"
+
+    def snapshot_upto(self, spark: SparkSession) -> int | None:
+        """The last batch folded into the newest complete snapshot, if any."""
+        fs, root = _fs(spark, f"{self.path}/_snapshots")
+        if not fs.exists(root):
+            return None
+        done = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and path_exists(spark, f"{self.path}/_snapshots/{name}/_SUCCESS"):
+                done.append(int(name[len("upto="):]))
+        return max(done) if done else None
+
+    def compact(self, spark: SparkSession, resolve, upto: int) -> None:
+        """Fold batches up to `upto` into one snapshot holding only the rows `resolve` keeps.
+
+        `resolve` maps the log (with `batch_id`) to its current rows, e.g. latest per key.
+        """
+        current = resolve(self.read(spark).where(F.col("batch_id") <= upto))
+        current.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._snapshot_path(upto))
 
     def read_leading(self, spark: SparkSession, values: Sequence) -> DataFrame:
         """The batches holding the given values of the leading column; other folders are not listed."""

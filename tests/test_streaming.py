@@ -176,3 +176,13 @@ def test_both_feed_jobs_fan_out_from_one_stream(spark):
     alerts = FeedStreamJob(ALERTS, os.path.join(root, "jobs", "alerts"))
     assert len(jams.read_raw(spark).collect()) == 10
     assert alerts.read_raw(spark).collect() == []
+
+
+def test_compaction_keeps_results_and_later_batches_still_apply(spark):
+    job, landed = _run(spark, per_trigger=1)
+    before = (_area(job, spark), sorted(map(str, job.read_history(spark).collect())))
+    job.compact(spark, upto=2)
+    assert job.history.snapshot_upto(spark) == 2
+    assert (_area(job, spark), sorted(map(str, job.read_history(spark).collect()))) == before
+    job.compact(spark, upto=4)
+    assert (_area(job, spark), sorted(map(str, job.read_history(spark).collect()))) == before
