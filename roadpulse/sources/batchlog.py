@@ -108,17 +108,32 @@ class BatchLog:
 
         `resolve` maps the log (with `batch_id`) to its current rows, e.g. latest per key.
         """
-        current = resolve(self.read(spark).where(F.col("batch_id") <= upto))
-        current.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._snapshot_path(upto))
+        current = resolve(self.read(spark).where(F.col("batch_id") <= upto)).select(*self.schema.fieldNames())
+        w = current.write.mode("overwrite")
+        if self.leading:
+            w = w.partitionBy(self.leading)
+        w.parquet(self._snapshot_path(upto))
 
     def read_leading(self, spark: SparkSession, values: Sequence) -> DataFrame:
         """The batches holding the given values of the leading column; other folders are not listed."""
         schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
         paths = [f"{self.path}/{self.leading}={v}" for v in values]
         paths = [p for p in paths if path_exists(spark, p)]
-        if not paths:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        batches = (
+            spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+            if paths else spark.createDataFrame([], schema)
+        )
+        upto = self.snapshot_upto(spark)
+        if upto is None:
+            return batches
+        snap_root = self._snapshot_path(upto)
+        snap_paths = [f"{snap_root}/{self.leading}={v}" for v in values]
+        snap_paths = [p for p in snap_paths if path_exists(spark, p)]
+        later = batches.where(F.col("batch_id") > upto)
+        if not snap_paths:
+            return later
+        snapshot = spark.read.schema(self.schema).option("basePath", snap_root).parquet(*snap_paths)
+        return snapshot.withColumn("batch_id", F.lit(upto).cast("long")).unionByName(later)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], columns: Sequence[str],

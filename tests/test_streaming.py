@@ -180,9 +180,37 @@ def test_both_feed_jobs_fan_out_from_one_stream(spark):
 
 def test_compaction_keeps_results_and_later_batches_still_apply(spark):
     job, landed = _run(spark, per_trigger=1)
-    before = (_area(job, spark), sorted(map(str, job.read_history(spark).collect())))
+
+    def outputs():
+        return (_area(job, spark), sorted(map(str, job.read_history(spark).collect())),
+                sorted(map(str, job.read_raw(spark).collect())))
+
+    before = outputs()
     job.compact(spark, upto=2)
-    assert job.history.snapshot_upto(spark) == 2
-    assert (_area(job, spark), sorted(map(str, job.read_history(spark).collect()))) == before
+    assert job.history.snapshot_upto(spark) == 2 and job.raw.snapshot_upto(spark) == 2
+    assert outputs() == before
+    # a batch after the snapshot still finds the snapshot's documents when it checks for repeats
+    hours = [r["event_bucket"] for r in job.raw.read(spark).select("event_bucket").distinct().collect()]
+    assert job.raw.read_leading(spark, hours).count() == job.raw.read(spark).count()
     job.compact(spark, upto=4)
-    assert (_area(job, spark), sorted(map(str, job.read_history(spark).collect()))) == before
+    assert outputs() == before
+
+
+def test_resume_after_compaction(spark):
+    root = tempfile.mkdtemp(prefix="compact-resume-")
+    landed = os.path.join(root, "landed")
+    os.makedirs(landed)
+    _land(landed)
+    stopping = _StopAtTwo(JAMS, os.path.join(root, "job"), area=True)
+    stopping.prepare(spark, None)
+    source = landed_messages(spark, landed, max_files_per_trigger=1)
+    try:
+        stopping.run_available(source)
+    except Exception as stopped:  # the stop is the point of the test
+        assert "stopped on purpose" in str(stopped)
+    stopping.compact(spark, upto=1)
+    resumed = FeedStreamJob(JAMS, os.path.join(root, "job"), area=True)
+    resumed.run_available(source)
+    assert _area(resumed, spark) == EXPECTED
+    assert len(resumed.read_raw(spark).collect()) == 10
+    assert sorted(r.idjam for r in resumed.read_history(spark).collect()) == list("abcdefghi")
