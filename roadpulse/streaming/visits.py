@@ -29,19 +29,27 @@ OPEN_SCHEMA = T.StructType(
     ]
 )
 CLOCK_SCHEMA = T.StructType([T.StructField("clock_us", T.LongType())])
+CLOSED_SCHEMA = T.StructType([T.StructField("visit_id", T.LongType()), T.StructField("closed_us", T.LongType())])
 
 
 class LastResponseStream:
-    def __init__(self, root: str, gap_seconds: int = VISIT_GAP_SECONDS, pattern: str = TRAFFIC_URL_PATTERN):
+    def __init__(self, root: str, gap_seconds: int = VISIT_GAP_SECONDS, pattern: str = TRAFFIC_URL_PATTERN,
+                 closed_horizon_seconds: int = 3600):
+        """`closed_horizon_seconds`: how long (in capture time) an emitted visit is remembered, so
+        that a straggling capture of it is dropped instead of emitting the visit again."""
         self.root = root
         self.gap_us = gap_seconds * 1_000_000
+        self.horizon_us = closed_horizon_seconds * 1_000_000
         self.pattern = pattern
         self.open = VersionedState(os.path.join(root, "state", "open_visits"), OPEN_SCHEMA)
+        self.closed = VersionedState(os.path.join(root, "state", "closed_visits"), CLOSED_SCHEMA)
         self.clock = VersionedState(os.path.join(root, "state", "clock"), CLOCK_SCHEMA)
         self.emitted = BatchLog(os.path.join(root, "emitted"), CAPTURE_SCHEMA)
 
     def process(self, captures: DataFrame, batch_id: int) -> None:
         spark = captures.sparkSession
+        closed_before = self.closed.read_before(spark, batch_id)
+        captures = captures.join(closed_before.select("visit_id"), "visit_id", "left_anti")
         matching = F.col("url").contains(self.pattern)
         per_visit = captures.groupBy("visit_id").agg(
             F.max(F.unix_micros("captured_at")).alias("last_us"),
@@ -63,6 +71,12 @@ class LastResponseStream:
             ended = F.col("last_us") + F.lit(self.gap_us) <= F.lit(clock)
         self.emitted.write(merged.where(ended & F.col("best").isNotNull()).select("best.*"), batch_id)
         self.open.write(merged.where(~ended), batch_id)
+        closed = closed_before.unionByName(
+            merged.where(ended).select("visit_id", F.col("last_us").alias("closed_us"))
+        )
+        if clock is not None:
+            closed = closed.where(F.col("closed_us") + F.lit(self.horizon_us) > F.lit(clock))
+        self.closed.write(closed, batch_id)
         self.clock.write(spark.createDataFrame([(clock,)], CLOCK_SCHEMA), batch_id)
         merged.unpersist()
 

@@ -125,7 +125,8 @@ def test_visit_emitted_once_after_it_ends(spark):
     batches = [
         [(1, 0, t0, url, '{"a":1}'), (1, 1, t0 + dt.timedelta(seconds=3), url, '{"a":2}')],
         [(2, 0, t0 + dt.timedelta(seconds=20), url, "{}"), (1, 2, t0 + dt.timedelta(seconds=5), "tile", "x")],
-        [(3, 0, t0 + dt.timedelta(seconds=40), "tile", "x")],
+        [(3, 0, t0 + dt.timedelta(seconds=40), "tile", "x"),
+         (1, 3, t0 + dt.timedelta(seconds=41), url, '{"late":1}')],  # a straggler of a closed visit
     ]
     start = time.time() - 600
     schema = pa.schema([("visit_id", pa.int64()), ("seq", pa.int64()), ("captured_at", pa.timestamp("us", tz="UTC")),
