@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLE_COLUMNS = {
     "watch_targets": ["url", "city"],
@@ -57,4 +58,4 @@ def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Messages of one topic; the predicate reaches the Parquet scan."""
-    return spread(read_table(spark, folder, "topic_messages").where(f"topic = '{name}'"))
+    return spread(read_table(spark, folder, "topic_messages").where(F.col("topic") == F.lit(name)))
