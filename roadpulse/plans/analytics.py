@@ -37,6 +37,11 @@ def jam_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return A.sessions(_jams(spark, folder), "idjam", gap="15 minutes")
 
 
+def alert_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Episodes per alert id, split by quiet gaps of more than 15 minutes: how often an incident reappears."""
+    return A.sessions(_alerts(spark, folder), "idalert", gap="15 minutes")
+
+
 def street_slow_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of sightings per street that were slow."""
     return A.street_slow_share(_jams(spark, folder))
@@ -121,6 +126,16 @@ FROM (
 GROUP BY idjam, sid
 """
 
+ALERT_SESSIONS_SQL = f"""
+SELECT idalert, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS observations
+FROM (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us("timestamp") - epoch_us(prev) > 900000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY idalert ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS sid
+  FROM (SELECT idalert, "timestamp", lag("timestamp") OVER (PARTITION BY idalert ORDER BY "timestamp") AS prev
+        FROM ({_A}) a) x) y
+GROUP BY idalert, sid
+"""
+
 STREET_SLOW_SHARE_SQL = f"""
 SELECT commune, country, streetname, count(*) AS observations,
        count(*) FILTER (WHERE {_SLOW}) AS slow_observations,
