@@ -33,6 +33,12 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for c in columns])
 
 
+def span_text(spans: Column) -> Column:
+    """Spans as text: kind:start:end, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
 def land(df: DataFrame, job: str) -> DataFrame:
     """Write `df` to the shared work folder and read it back: computed once, safe from lost executors."""
     path = run_dir(df.sparkSession, job)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.common import land, row_key, small_if_proven, table
+from roadpulse.llm.common import land, row_key, small_if_proven, span_text, table
 
 ASSIGNED = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -72,11 +72,6 @@ def ownership(spans: DataFrame, example_owners: int = 3) -> DataFrame:
     )
 
 
-def _digest_text(spans: Column) -> Column:
-    parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
-    return F.array_join(parts, ",")
-
-
 def _count(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
 
@@ -113,7 +108,7 @@ def corpus_secrets(spark: SparkSession, folder: str) -> DataFrame:
     kept = F.filter("judged", lambda s: s["kind"].isin(*BASE_KINDS) | ~s["example"])
     counts = [_count(base, kind).alias(f"n_{kind}") for kind in BASE_KINDS]
     return found.select(
-        "doc_id", *counts, F.sha2(_digest_text(base), 256).alias("base_sha256"), _digest_text(kept).alias("spans"),
+        "doc_id", *counts, F.sha2(span_text(base), 256).alias("base_sha256"), span_text(kept).alias("spans"),
         F.size(F.filter("judged", lambda s: ~s["example"])).cast("bigint").alias("n_live"),
     )
 
