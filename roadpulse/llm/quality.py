@@ -7,31 +7,36 @@ fitted to the rates of all hosts. The host's verdict is joined back to its docum
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.common import WHITE_SPACE, land, small_if_proven, table, words
+from roadpulse.llm.common import land, small_if_proven, table, words
 
 WINDOW = 5
 
 
-def repeated_words(words_: Column, hashes: Column) -> Column:
-    """Words inside 5-word windows that stand twice or more in the text, the first time included.
+def repeated_words(hashed: DataFrame) -> DataFrame:
+    """Add n_repeat_words: words in 5-word windows that stand twice or more, the first time included.
 
-    `hashes` has a hash for each window. Sorted with their positions, equal windows are neighbours.
+    `h` has a hash for each window of a text. Sorted with their positions, equal windows are neighbours. Texts
+    without a repeated window skip all of this. Each step is a column of its own, so it runs once.
     """
-    placed = F.array_sort(F.arrays_zip(hashes.alias("h"), F.sequence(F.lit(0), F.size(hashes) - 1).alias("i")))
-    before = F.concat(F.array(F.lit(None).cast("bigint")), F.slice(placed["h"], 1, F.size(hashes) - 1))
-    after = F.slice(placed["h"], 2, F.size(hashes))
+    n = F.size("h")
+    placed = F.array_sort(F.arrays_zip(F.col("h"), F.sequence(F.lit(0), n - 1).alias("i")))
+    steps = hashed.withColumn("placed", F.when(F.size(F.array_distinct("h")) < n, placed))
+    before = F.concat(F.array(F.lit(None).cast("bigint")), F.slice("placed.h", 1, n - 1))
     twice = F.filter(
-        F.arrays_zip(placed.alias("w"), before.alias("b"), after.alias("a")),
-        lambda x: x["w"]["h"].eqNullSafe(x["b"]) | x["w"]["h"].eqNullSafe(x["a"]),
+        F.arrays_zip(F.col("placed.h").alias("h"), F.col("placed.i").alias("i"), before.alias("b"),
+                     F.slice("placed.h", 2, n).alias("a")),
+        lambda x: x["h"].eqNullSafe(x["b"]) | x["h"].eqNullSafe(x["a"]),
     )
-    at = F.array_sort(F.transform(twice, lambda x: x["w"]["i"]))
+    at = F.when(F.col("placed").isNotNull(), F.array_sort(F.transform(twice, lambda x: x["i"])))
+    steps = steps.withColumn("at", at)
     # Each repeated window adds the words up to the next repeated window, five at most.
-    gaps = F.arrays_zip(at.alias("i"), F.slice(at, 2, F.size(at)).alias("next"))
-    return F.aggregate(gaps, F.lit(0), lambda n, x: n + F.least(
+    gaps = F.arrays_zip(F.col("at").alias("i"), F.slice("at", 2, F.size("at")).alias("next"))
+    total = F.aggregate(gaps, F.lit(0), lambda n, x: n + F.least(
         F.lit(WINDOW), F.coalesce(x["next"] - x["i"], F.lit(WINDOW))))
+    return steps.withColumn("n_repeat_words", F.when(F.col("at").isNotNull(), total).otherwise(0)).drop("placed", "at")
 
 
 def measures(docs: DataFrame) -> DataFrame:
@@ -40,18 +45,17 @@ def measures(docs: DataFrame) -> DataFrame:
     split = docs.select(
         "doc_id", F.col("source").cast("string").alias("host"), words(text).alias("w"),
         (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]", ""))).alias("n_symbols"),
-        F.filter(F.split(text, "\n"), lambda x: F.length(F.regexp_replace(x, WHITE_SPACE, "")) > 0).alias("lines"),
+        F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
     n = F.size("w")
-    windows = F.arrays_zip(*[F.slice("w", i + 1, F.greatest(n - WINDOW + 1, F.lit(0))).alias(f"w{i}") for i in range(WINDOW)])
-    hashed = split.select("*", F.transform(windows, lambda x: F.xxhash64(x)).alias("h"))
-    return hashed.select(
-        "doc_id", "host", n.cast("bigint").alias("n_words"),
-        F.length(F.array_join("w", "")).cast("bigint").alias("word_chars"), F.col("n_symbols").cast("bigint").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        F.when(F.size(F.array_distinct("h")) < F.size("h"), repeated_words(F.col("w"), F.col("h")))
-        .otherwise(F.lit(0)).cast("bigint").alias("n_repeat_words"),
-    )
+    each = split.withColumn("g", F.transform("w", lambda x: F.xxhash64(x)))
+    windows = F.arrays_zip(*[F.slice("g", i + 1, F.greatest(n - WINDOW + 1, F.lit(0))).alias(f"g{i}") for i in range(WINDOW)])
+    hashed = each.withColumn("h", F.transform(windows, lambda x: F.xxhash64(x)))
+    counts = {
+        "n_words": n, "word_chars": F.length(F.array_join("w", "")), "n_symbols": F.col("n_symbols"),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")), "n_repeat_words": F.col("n_repeat_words"),
+    }
+    return repeated_words(hashed).select("doc_id", "host", *[c.cast("bigint").alias(k) for k, c in counts.items()])
 
 
 def host_verdicts(judged: DataFrame, max_rate: float = 0.5) -> DataFrame:
