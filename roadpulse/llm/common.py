@@ -33,6 +33,16 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for c in columns])
 
 
+def wrapped(docs: DataFrame) -> DataFrame:
+    """The rows as one struct column `doc` beside their key `row`, so joined names can't clash with theirs."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), row_key("doc_id", "text").alias("row"))
+
+
+def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """`docs` without those whose key is in `rows` (a landed table with the column `row`)."""
+    return wrapped(docs).join(small_if_proven(rows), "row", "left_anti").select("doc.*")
+
+
 def span_text(spans: Column) -> Column:
     """Spans as text: kind:start:end, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.common import land, lower_ascii, row_key, small_if_proven, table, words
+from roadpulse.llm.common import land, lower_ascii, row_key, small_if_proven, table, without_rows, words
 
 MASKS = ((0, 1, 3, 6), (0, 2, 3, 5))
 SPAN = 7
@@ -78,9 +78,8 @@ def benchmark_overlaps(
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark item, with their columns unchanged."""
-    found = land(benchmark_overlaps(docs, benchmark, **options).select("key").distinct(), "leaks")
-    leaks = small_if_proven(found).withColumnRenamed("key", "leak_key")
-    return docs.join(leaks, row_key("doc_id", "text") == F.col("leak_key"), "left_anti")
+    leaks = benchmark_overlaps(docs, benchmark, **options).select(F.col("key").alias("row")).distinct()
+    return without_rows(docs, land(leaks, "leaks"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

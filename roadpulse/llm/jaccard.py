@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.common import land, row_key, small_if_proven, table
+from roadpulse.llm.common import land, row_key, small_if_proven, table, without_rows
 from roadpulse.llm.shingles import mix, set_key, shingle_sets
 
 PERCENT = 75
@@ -248,12 +248,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each component, the one with the least id; all columns stay.
 
-    Documents without words are copies of nothing and all stay. Of repeated rows one stays.
+    Documents without words are copies of nothing and all stay. Rows that repeat id and text stay together.
     """
     found = link_documents(docs).where("n_shingles > 0")
     keep = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("kept")
     first = found.groupBy(F.coalesce("component_id", "row").alias("c")).agg(keep).select("kept.row")
-    gone = land(found.select("row").distinct().join(first, "row", "left_anti"), "jaccard").withColumnRenamed("row", "gone")
-    left = docs.withColumn("row_", row_key("doc_id", "text"))
-    left = left.join(small_if_proven(gone), F.col("row_") == F.col("gone"), "left_anti")
-    return left.drop("row_")
+    gone = land(found.select("row").distinct().join(first, "row", "left_anti"), "jaccard")
+    return without_rows(docs, gone)

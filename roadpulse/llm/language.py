@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import ftrl
-from roadpulse.llm.common import land, row_key, small_if_proven, table
+from roadpulse.llm.common import land, row_key, small_if_proven, table, without_rows
 
 FEATURES = 2**14
 SCALE = 10.0
@@ -43,7 +43,7 @@ def _letters() -> np.ndarray:
 
 def _grams(texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray]:
     """Hashed n-grams of all texts, one array for each n, and where each text begins (0 marks no n-gram)."""
-    joined = "\x00".join(t or "" for t in texts)
+    joined = "".join(f"{t or ''}\x00" for t in texts)
     code = _letters()[np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)]
     begins = np.cumsum([0] + [len(t or "") + 1 for t in texts])[:-1]
     out, h = [], np.zeros(len(code) + 1, np.uint64)
@@ -190,8 +190,7 @@ def in_known_language(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
     letters are rejected.
     """
     model = fit(docs)
-    bad = (F.col("lang_pred") == UNKNOWN) & F.lit(bool(model.languages)) | (F.col("score") < min_score)
+    bad = (F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_score)
     if not model.languages:
         return docs.where(F.coalesce("text", F.lit("")).rlike(r"\p{L}"))
-    rejected = land(identify(docs, model).where(bad).select(F.col("key").alias("rejected")).distinct(), "language")
-    return docs.join(small_if_proven(rejected), row_key("doc_id", "text") == F.col("rejected"), "left_anti")
+    return without_rows(docs, land(identify(docs, model).where(bad).select(F.col("key").alias("row")).distinct(), "language"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from roadpulse.llm.common import land, small_if_proven, table, words
+from roadpulse.llm.common import land, small_if_proven, table, words, wrapped
 
 FAN = 64
 
@@ -158,12 +158,10 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_corpus(docs: DataFrame, **options) -> DataFrame:
     """The documents that the mix takes, each once, with the number of `copies` to train on."""
-    size = F.size(words(F.col("text"))).cast("bigint")
-    taken = mix(docs, **options).where("copies > 0").select(
-        F.col("doc_id").alias("i_"), F.col("source").alias("s_"), F.col("size").alias("n_"), "copies").distinct()
-    plain = docs.drop("copies")
+    size = F.size(words(F.col("doc.text"))).cast("bigint")
+    taken = mix(docs, **options).where("copies > 0").select("doc_id", "source", "size", "copies").distinct()
     same = (
-        plain["doc_id"].eqNullSafe(taken["i_"]) & plain["source"].eqNullSafe(taken["s_"])
-        & (size == taken["n_"])
+        F.col("doc.doc_id").cast("bigint").eqNullSafe(F.col("doc_id")) & (size == F.col("size"))
+        & F.col("doc.source").cast("string").eqNullSafe(F.col("source"))
     )
-    return plain.join(taken, same).drop("i_", "s_", "n_")
+    return wrapped(docs.drop("copies")).join(taken, same).select("doc.*", "copies")

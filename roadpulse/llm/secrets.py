@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.common import land, row_key, small_if_proven, span_text, table
+from roadpulse.llm.common import land, row_key, small_if_proven, span_text, table, wrapped
 
 ASSIGNED = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -117,10 +117,11 @@ def masked(docs: DataFrame, **options) -> DataFrame:
     """The documents with live-looking secrets replaced by asterisks of the same length."""
     live = F.filter("judged", lambda s: ~s["example"])
     found = land(
-        scan(docs, **options).select(F.col("key").alias("found_key"), live.alias("live")).where("size(live) > 0").distinct(),
+        scan(docs, **options).select(F.col("key").alias("row"), live.alias("live")).where("size(live) > 0").distinct(),
         "secrets",
     )
-    text = F.aggregate("live", F.col("text"), lambda t, s: F.overlay(
+    text = F.aggregate("live", F.col("doc.text"), lambda t, s: F.overlay(
         t, F.repeat(F.lit("*"), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"]))
-    joined = docs.join(small_if_proven(found), row_key("doc_id", "text") == F.col("found_key"), "left")
-    return joined.withColumn("text", F.when(F.col("live").isNotNull(), text).otherwise(F.col("text"))).select(*docs.columns)
+    text = F.when(F.col("live").isNotNull(), text).otherwise(F.col("doc.text"))
+    joined = wrapped(docs).join(small_if_proven(found), "row", "left")
+    return joined.select(*[(text if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
