@@ -1,9 +1,8 @@
 """Strict JSON checks and permissive field extraction, with Spark built-ins only.
 
-`from_json` is permissive: it can return partial structs for cut-off text and
-accepts the quoted words NaN and Infinity as doubles. Records must come only
-from text that is one complete JSON object, so validity is decided separately
-with `try_parse_json`, which rejects anything that is not strict JSON.
+`from_json` is permissive: it can return partial structs for cut-off text and accepts text after the value.
+Records must come only from text that is one complete JSON object, so it is parsed inside a frame that shows
+whether the text was whole.
 """
 
 from __future__ import annotations
@@ -15,12 +14,21 @@ from pyspark.sql import types as T
 # Options for from_json: doubles accept JSON numbers only, never quoted words.
 FROM_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
-_OBJECT_START = r"^[ \t\n\r]*\{"
+def framed_object(text: Column, schema: T.StructType) -> Column:
+    """The parsed text inside a frame that shows whether it was whole; read it with `whole_object`.
 
+    The text is the only element of an array inside an object that ends in a marker. Text after the object
+    breaks the array or adds elements to it, and cut-off text never reaches the marker. Of a repeated key the
+    last value counts. Select the frame as a column first: then the text is parsed once.
+    """
+    framed = F.concat(F.lit('{"value":['), text, F.lit('],"whole":true}'))
+    frame = T.StructType([T.StructField("value", T.ArrayType(schema)), T.StructField("whole", T.BooleanType())])
+    return F.from_json(framed, frame, FROM_JSON_OPTIONS)
 
-def is_json_object(text: Column) -> Column:
-    """True when text is strict JSON whose top-level value is an object (`{}` included)."""
-    return F.coalesce(F.try_parse_json(text).isNotNull() & text.rlike(_OBJECT_START), F.lit(False))
+
+def whole_object(frame: str) -> Column:
+    """Struct of the named fields if the text was one whole JSON object (`{}` included), else null."""
+    return F.when(F.col(f"{frame}.whole") & (F.size(f"{frame}.value") == 1), F.get(f"{frame}.value", F.lit(0)))
 
 
 def parse_fields(text: Column, schema: T.StructType) -> Column:

@@ -69,8 +69,12 @@ def last_response(matching_rows: DataFrame) -> DataFrame:
 
 
 def with_payload(responses: DataFrame) -> DataFrame:
-    """Adds `payload`, the body parsed as strict JSON into a VARIANT (null when invalid)."""
-    return responses.withColumn("payload", F.try_parse_json("body"))
+    """Adds `payload`, the body parsed as strict JSON into a VARIANT (null when invalid).
+
+    The body is parsed as the first of two array elements, so text after it doesn't pass unnoticed.
+    """
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))), "$", "array<variant>")
+    return responses.withColumn("payload", F.when(F.size(pair) == 2, F.get(pair, F.lit(0))))
 
 
 def payload_is_object(payload: Column) -> Column:

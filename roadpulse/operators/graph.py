@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.session import ensure_checkpoint_dir
+
 NODE = ["commune", "street"]
 
 
@@ -39,6 +41,8 @@ def components(link_rows: DataFrame) -> DataFrame:
     adopts its label's label) that halves long chains each round. Stops when no
     label changes.
     """
+    ensure_checkpoint_dir(link_rows.sparkSession)
+    link_rows = link_rows.checkpoint()
     undirected = (
         link_rows.select("commune", "src", "dst")
         .unionByName(link_rows.select("commune", F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -84,6 +88,8 @@ def random_walk_rank(link_rows: DataFrame, damping: float = 0.85, tolerance: flo
     divided by their total. Iterating on x needs no global sum per step; the
     normalising sum is taken once at the end.
     """
+    ensure_checkpoint_dir(link_rows.sparkSession)
+    link_rows = link_rows.checkpoint()
     out_weight = link_rows.groupBy("commune", "src").agg(F.sum("weight").alias("total"))
     q = (
         link_rows.join(out_weight, ["commune", "src"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from roadpulse.feeds import SLOW_SPEED_KMH
 
 CATEGORIES = ["commune", "country", "streetname", "streetend"]
+HASHED_FEATURES = 2**16
 _MISSING = "\u0000"  # stands for a null category, so nulls form their own level
 
 
@@ -35,15 +36,12 @@ def features(rows: DataFrame) -> DataFrame:
 
 
 def slow_classifier(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
-    """One-hot street, place and hour-of-week into a logistic regression for P(slow)."""
+    """Hashed street, place and hour-of-week into a logistic regression for P(slow)."""
     cols = [f"{c}_cat" for c in CATEGORIES] + ["how_cat"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cols]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}_vec" for c in cols], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in cols], outputCol="features")
+    # Hashing needs no vocabulary, so nothing about the streets is gathered on the driver.
+    hasher = FeatureHasher(inputCols=cols, outputCol="features", numFeatures=HASHED_FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[hasher, lr])
 
 
 def labelled(rows: DataFrame, max_speed: float = SLOW_SPEED_KMH) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.feeds import ALERTS, JAMS, SLOW_SPEED_KMH, Feed
-from roadpulse.functions.jsonvalues import is_json_object, parse_fields
+from roadpulse.functions.jsonvalues import framed_object, whole_object
 from roadpulse.functions.text import utf8_text
 from roadpulse.functions.timefmt import iso_utc_millis, parse_iso_instant
 
@@ -46,9 +46,8 @@ def decode(messages: DataFrame, feed: Feed) -> DataFrame:
         "partition",
         "offset",
         F.col("timestamp").alias("broker_time"),
-        is_json_object(text).alias("parse_ok"),
-        parse_fields(text, feed.message_schema).alias("m"),
-    )
+        framed_object(text, feed.message_schema).alias("frame"),
+    ).withColumn("m", whole_object("frame")).withColumn("parse_ok", F.col("m").isNotNull())
     return staged.select(
         "topic", "partition", "offset", "broker_time", "parse_ok",
         *_decoded_columns(feed, F.col("m"), F.col("parse_ok")),
@@ -73,9 +72,8 @@ def decode_any(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         F.col("timestamp").alias("broker_time"),
-        is_json_object(text).alias("parse_ok"),
-        parse_fields(text, _ANY_SCHEMA).alias("m"),
-    )
+        framed_object(text, _ANY_SCHEMA).alias("frame"),
+    ).withColumn("m", whole_object("frame")).withColumn("parse_ok", F.col("m").isNotNull())
     raw_id = F.when(F.col("topic") == JAMS.topic, F.col("m.idJam")).otherwise(F.col("m.idAlert"))
     return staged.select(
         "topic", "partition", "offset", "broker_time", "parse_ok",
@@ -96,15 +94,13 @@ def reject_reason(parse_ok: Column, id_col: Column, time_col: Column) -> Column:
 def rejects(decoded_any: DataFrame) -> DataFrame:
     """Messages (once each, however often landed) that cannot be kept, with the reason.
 
-    The reason filter runs first, so only rejected rows (a small share) reach
-    the shuffle that collapses rows landed twice. Catalyst evaluates the filter
-    with the parse inside the scan; the second parse for the projection then
-    runs on the rejected rows only.
+    Only rejected rows (a small share) reach the shuffle that collapses rows landed
+    twice. The reason is exploded from an array of one element or none: a filter on
+    it would be pushed below the parse and repeat it.
     """
     reason = reject_reason(F.col("parse_ok"), F.col("id"), F.col("event_time"))
     return (
-        decoded_any.select(*MESSAGE_KEY, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        decoded_any.select(*MESSAGE_KEY, F.explode(F.array_compact(F.array(reason))).alias("reason"))
         .dropDuplicates(MESSAGE_KEY)
     )
 

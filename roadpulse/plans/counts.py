@@ -8,7 +8,7 @@ from roadpulse.feeds import ALERTS, JAMS
 from roadpulse.operators import counts as C
 from roadpulse.operators import messages as M
 from roadpulse.plans import oracle_sql as Q
-from roadpulse.plans.messages import alerts_decode, deduped, jams_surrogate_ids, slow_jams
+from roadpulse.plans.messages import alerts_decode, deduped, jams_decode, slow_jams
 
 
 def jams_window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ def alerts_area_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def jams_surrogate_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Slow-jam window counts when every row gets a fresh id: no dedup, each row counts once."""
-    return C.unique_row_counts(M.slow(jams_surrogate_ids(spark, folder)), JAMS)
+    return C.unique_row_counts(M.slow(M.with_surrogate_ids(jams_decode(spark, folder), JAMS)), JAMS)
 
 
 def alerts_surrogate_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,21 +72,18 @@ def merge_into_history(spark: SparkSession, folder: str, feed: Feed, path: str,
     return read_history(spark, log, feed)
 
 
-def _merge_twice(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    path = os.path.join(run_dir(spark, f"{feed.kind}_history"), "table")
-    merge_into_history(spark, folder, feed, path)
-    # The same load again rewrites the same batch: the table does not change.
-    return merge_into_history(spark, folder, feed, path)
+def _merge(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    return merge_into_history(spark, folder, feed, os.path.join(run_dir(spark, f"{feed.kind}_history"), "table"))
 
 
 def jam_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert this load's slow jams into the jam history table and read it back in full."""
-    return _merge_twice(spark, folder, JAMS)
+    return _merge(spark, folder, JAMS)
 
 
 def alert_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert this load's alerts into the alert history table and read it back in full."""
-    return _merge_twice(spark, folder, ALERTS)
+    return _merge(spark, folder, ALERTS)
 
 
 def jam_history_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,21 +107,21 @@ def write_documents(spark: SparkSession, folder: str, feed: Feed, path: str, bat
     return read_documents(spark, log, feed)
 
 
-def _documents_twice(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    path = os.path.join(run_dir(spark, f"{feed.kind}_raw"), "documents")
-    write_documents(spark, folder, feed, path)
-    # A retried batch rewrites its own folder and adds no duplicate documents.
-    return write_documents(spark, folder, feed, path)
+def _documents(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """One batch into a new collection; its rows are distinct already, so they are read as written."""
+    log = document_log(os.path.join(run_dir(spark, f"{feed.kind}_raw"), "documents"), feed)
+    log.write(deduped(spark, folder, feed), 0)
+    return log.read_batch(spark, 0).select(*feed.columns)
 
 
 def jams_raw_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The raw jam collection after this load: every kept jam once, any speed, late ones too."""
-    return _documents_twice(spark, folder, JAMS)
+    return _documents(spark, folder, JAMS)
 
 
 def alerts_raw_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The raw alert collection after this load: every kept alert once."""
-    return _documents_twice(spark, folder, ALERTS)
+    return _documents(spark, folder, ALERTS)
 
 
 def stats_docs_compact(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,17 +32,18 @@ def split_by_day(rows: DataFrame, first_scored_day) -> tuple[DataFrame, DataFram
     return rows.where(day < F.lit(first_scored_day)), rows.where(day >= F.lit(first_scored_day))
 
 
-def classify_last_day(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
-    """Train on sightings before the last day, save the model, load it and score the last day."""
-    rows = _sightings(spark, folder)
-    train, scored = split_by_day(rows, last_day_start(rows))
+def classify_from(spark: SparkSession, folder: str, first_scored_day: date, model_path: str) -> DataFrame:
+    """Train on sightings before a UTC day, save the model, load it and score the sightings from that day on."""
+    path = os.path.join(run_dir(spark, "slow_classifier"), "sightings")
+    _sightings(spark, folder).write.parquet(path)
+    train, scored = split_by_day(spark.read.parquet(path), first_scored_day)
     L.train_slow_classifier(train, model_path)
     return L.score_slow(PipelineModel.load(model_path), scored)
 
 
-def slow_jam_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """P(slow) for every sighting of the last day, from a model trained on the days before."""
-    return classify_last_day(spark, folder, os.path.join(run_dir(spark, "slow_classifier"), "model"))
+def slow_jam_classifier(spark: SparkSession, folder: str, first_scored_day: date = date(2026, 3, 8)) -> DataFrame:
+    """P(slow) for every sighting from a UTC day on, from a model trained on the days before."""
+    return classify_from(spark, folder, first_scored_day, os.path.join(run_dir(spark, "slow_classifier"), "model"))
 
 
 def fit_speed_model(spark: SparkSession, folder: str, model_path: str) -> DataFrame:

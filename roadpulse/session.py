@@ -60,6 +60,13 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Register the shared folder for `checkpoint()` unless one is registered."""
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of `job` under the shared folder."""
     return os.path.join(shared_dir(spark), "roadpulse", job, uuid.uuid4().hex)

@@ -47,8 +47,12 @@ class BatchLog:
         return path_exists(spark, self.path)
 
     def create_if_absent(self, spark: SparkSession, initial: DataFrame | None = None) -> None:
-        """Create the table with its starting rows (none when `initial` is None) unless it exists."""
-        if self.exists(spark):
+        """Create the table with its starting rows (none when `initial` is None) unless it exists.
+
+        It exists once its first write is complete; one that was interrupted is done again.
+        """
+        first = self.path if self.leading else f"{self.path}/batch_id={INITIAL_BATCH}"
+        if path_exists(spark, f"{first}/_SUCCESS"):
             return
         rows = initial if initial is not None else spark.createDataFrame([], self.schema)
         self.write(rows, INITIAL_BATCH)
@@ -84,6 +88,12 @@ class BatchLog:
             batches.where(F.col("batch_id") > upto)
         )
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch, read straight from its folder; none before the first batch."""
+        if batch_id < 0:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={batch_id}")
+
     # -- compaction ------------------------------------------------------------------------
     # A snapshot folder starts with "_", so Spark's listing of the log skips it; older
     # batches stay where they are (retention is left to the operator of the store).

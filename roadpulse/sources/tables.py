@@ -38,24 +38,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*cols) if cols else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrived in fewer splits than the cluster has cores.
-
-    A table written as one large row group is read by one task, and every
-    message is then parsed on one core. Large inputs arrive in many splits and
-    pass through untouched; only an under-split scan pays a round-robin shuffle
-    so that the JSON parsing after it runs on all cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "topic_messages"))
+    return read_table(spark, folder, "topic_messages")
 
 
 def topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Messages of one topic; the predicate reaches the Parquet scan."""
-    return spread(read_table(spark, folder, "topic_messages").where(F.col("topic") == F.lit(name)))
+    return read_table(spark, folder, "topic_messages").where(F.col("topic") == F.lit(name))

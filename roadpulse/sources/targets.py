@@ -14,6 +14,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "escape": '"',  # a quote inside a value is doubled
 }
 
 

@@ -2,10 +2,10 @@
 
 Captures arrive in capture-time order. A visit ends once `gap` of capture
 time passes with no new capture of it (the capture clock is the greatest
-capture time seen), or when the input ends (`flush`). Open visits are kept in
-a small versioned state table holding, per visit, its last capture time and
-its best traffic response so far; ended visits leave the state, so the state
-holds only visits still running.
+capture time seen), or when the input ends (`flush`). Each batch hands the
+visits still running to the next one, with their last capture time and best
+traffic response so far. A capture that comes after its visit was emitted, however
+late, is recognised in the log of emitted visits, which is laid out by visit id.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from roadpulse.feeds import CAPTURE_SCHEMA, TRAFFIC_URL_PATTERN, VISIT_GAP_SECONDS
 from roadpulse.operators.captures import CAPTURE_COLUMNS
 from roadpulse.sources.batchlog import BatchLog
-from roadpulse.streaming.state import VersionedState
 
 OPEN_SCHEMA = T.StructType(
     [
@@ -28,65 +27,59 @@ OPEN_SCHEMA = T.StructType(
         T.StructField("best", CAPTURE_SCHEMA),
     ]
 )
-CLOCK_SCHEMA = T.StructType([T.StructField("clock_us", T.LongType())])
-CLOSED_SCHEMA = T.StructType([T.StructField("visit_id", T.LongType()), T.StructField("closed_us", T.LongType())])
+CLOCK_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("clock_us", T.LongType())])
+VISITS_PER_FOLDER = 10_000
 
 
 class LastResponseStream:
-    def __init__(self, root: str, gap_seconds: int = VISIT_GAP_SECONDS, pattern: str = TRAFFIC_URL_PATTERN,
-                 closed_horizon_seconds: int = 3600):
-        """`closed_horizon_seconds`: how long (in capture time) an emitted visit is remembered, so
-        that a straggling capture of it is dropped instead of emitting the visit again."""
+    def __init__(self, root: str, gap_seconds: int = VISIT_GAP_SECONDS, pattern: str = TRAFFIC_URL_PATTERN):
         self.root = root
         self.gap_us = gap_seconds * 1_000_000
-        self.horizon_us = closed_horizon_seconds * 1_000_000
         self.pattern = pattern
-        self.open = VersionedState(os.path.join(root, "state", "open_visits"), OPEN_SCHEMA)
-        self.closed = VersionedState(os.path.join(root, "state", "closed_visits"), CLOSED_SCHEMA)
-        self.clock = VersionedState(os.path.join(root, "state", "clock"), CLOCK_SCHEMA)
-        self.emitted = BatchLog(os.path.join(root, "emitted"), CAPTURE_SCHEMA)
+        self.open = BatchLog(os.path.join(root, "open_visits"), OPEN_SCHEMA)
+        self.clock = BatchLog(os.path.join(root, "clock"), CLOCK_SCHEMA)
+        emitted = T.StructType([*CAPTURE_SCHEMA.fields, T.StructField("visits", T.LongType())])
+        self.emitted = BatchLog(os.path.join(root, "emitted"), emitted, leading="visits")
+
+    def _emit(self, visits: DataFrame, batch_id: int) -> None:
+        rows = visits.where(F.col("best").isNotNull()).select("best.*")
+        folder = F.floor(F.col("visit_id") / F.lit(VISITS_PER_FOLDER)).cast("long")
+        self.emitted.write(rows.withColumn("visits", folder).hint("rebalance", "visits"), batch_id)
 
     def process(self, captures: DataFrame, batch_id: int) -> None:
         spark = captures.sparkSession
-        closed_before = self.closed.read_before(spark, batch_id)
-        captures = captures.join(closed_before.select("visit_id"), "visit_id", "left_anti")
         matching = F.col("url").contains(self.pattern)
         per_visit = captures.groupBy("visit_id").agg(
             F.max(F.unix_micros("captured_at")).alias("last_us"),
             F.max_by(F.struct(*CAPTURE_COLUMNS), F.when(matching, F.col("seq"))).alias("best"),
-        )
-        before = self.open.read_before(spark, batch_id)
+        ).persist()
+        folder = F.floor(F.col("visit_id") / F.lit(VISITS_PER_FOLDER)).cast("long")
+        folders = [r["f"] for r in per_visit.select(folder.alias("f")).distinct().collect()] if batch_id else []
+        gone = self.emitted.read_leading(spark, folders).where(F.col("batch_id") < batch_id).select("visit_id")
         merged = (
-            before.unionByName(per_visit)
+            self.open.read_batch(spark, batch_id - 1)
+            .unionByName(per_visit.join(gone, "visit_id", "left_anti"))
             .groupBy("visit_id")
             .agg(F.max("last_us").alias("last_us"), F.max_by("best", F.col("best.seq")).alias("best"))
             .persist()
         )
-        prev = self.clock.read_before(spark, batch_id).collect()
-        seen = captures.agg(F.max(F.unix_micros("captured_at")).alias("m")).collect()[0]["m"]
+        prev = self.clock.read_batch(spark, batch_id - 1).collect()
+        seen = per_visit.agg(F.max("last_us").alias("m")).collect()[0]["m"]
         clock = max([v for v in [prev[0]["clock_us"] if prev else None, seen] if v is not None], default=None)
-        if clock is None:
-            ended = F.lit(False)
-        else:
-            ended = F.col("last_us") + F.lit(self.gap_us) <= F.lit(clock)
-        self.emitted.write(merged.where(ended & F.col("best").isNotNull()).select("best.*"), batch_id)
+        ended = F.lit(False) if clock is None else F.col("last_us") + F.lit(self.gap_us) <= F.lit(clock)
+        self._emit(merged.where(ended), batch_id)
         self.open.write(merged.where(~ended), batch_id)
-        closed = closed_before.unionByName(
-            merged.where(ended).select("visit_id", F.col("last_us").alias("closed_us"))
-        )
-        if clock is not None:
-            closed = closed.where(F.col("closed_us") + F.lit(self.horizon_us) > F.lit(clock))
-        self.closed.write(closed, batch_id)
-        self.clock.write(spark.createDataFrame([(clock,)], CLOCK_SCHEMA), batch_id)
+        self.clock.write(spark.createDataFrame([(batch_id, clock)], CLOCK_SCHEMA), batch_id)
         merged.unpersist()
+        per_visit.unpersist()
 
     def flush(self, spark: SparkSession) -> None:
         """The input has ended: emit every visit still open."""
-        last = self.open.latest_before(spark, 1 << 62)
-        batch_id = (last if last is not None else -1) + 1
-        still_open = self.open.read_latest(spark)
-        self.emitted.write(still_open.where(F.col("best").isNotNull()).select("best.*"), batch_id)
-        self.open.write(still_open.where(F.lit(False)), batch_id)
+        last = self.clock.read(spark).agg(F.max("batch")).collect()[0][0]
+        if last is None:
+            return
+        self._emit(self.open.read_batch(spark, last), last + 1)
+        self.open.write(spark.createDataFrame([], OPEN_SCHEMA), last + 1)
 
     def run_available(self, source: DataFrame) -> None:
         query = (

@@ -191,7 +191,7 @@ def test_compaction_keeps_results_and_later_batches_still_apply(spark):
     assert job.history.snapshot_upto(spark) == 2 and job.raw.snapshot_upto(spark) == 2
     assert outputs() == before
     # a batch after the snapshot still finds the snapshot's documents when it checks for repeats
-    hours = [r["event_bucket"] for r in job.raw.read(spark).select("event_bucket").distinct().collect()]
+    hours = [r["event_hour"] for r in job.raw.read(spark).select("event_hour").distinct().collect()]
     assert job.raw.read_leading(spark, hours).count() == job.raw.read(spark).count()
     job.compact(spark, upto=4)
     assert outputs() == before
