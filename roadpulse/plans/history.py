@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.feeds import ALERTS, JAMS, Feed
@@ -132,6 +133,21 @@ def stats_docs_compact(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The jam history after its logged batches were folded into one snapshot of current rows.
+
+    The snapshot counts only once it is complete, so an interrupted rewrite loses nothing, and batches
+    written later still replace its rows.
+    """
+    log = history_log(os.path.join(run_dir(spark, "history_compaction"), "table"), JAMS)
+    writes = read_table(spark, folder, "jam_history_log")
+    writes.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(log.path)
+    last = writes.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        log.compact(spark, lambda rows: latest_per_key(rows, ["idjam"], JAMS.columns), last)
+    return read_history(spark, log, JAMS)
+
+
 def _current_sql(feed: Feed, src: str) -> str:
     return f"""
     SELECT {Q.columns_sql(feed)} FROM (
@@ -178,3 +194,8 @@ SELECT commune, country, idjam, "count", window_start, window_end FROM (
   FROM jam_stats_docs) x
 WHERE rn = 1
 """
+
+HISTORY_COMPACTION_SQL = f"""
+SELECT DISTINCT {Q.columns_sql(JAMS)} FROM jam_history_log w
+WHERE batch_id = (SELECT max(batch_id) FROM jam_history_log m WHERE m.idjam = w.idjam)
+"""

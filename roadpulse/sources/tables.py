@@ -21,6 +21,9 @@ TABLE_COLUMNS = {
         "idjam", "commune", "country", "streetname", "streetend", "speedkmh", "length", "timestamp",
     ],
     "alert_history": ["idalert", "commune", "country", "typealert", "streetname", "timestamp"],
+    "jam_history_log": [
+        "batch_id", "idjam", "commune", "country", "streetname", "streetend", "speedkmh", "length", "timestamp",
+    ],
     "jam_stats_docs": [
         "batch_id", "commune", "country", "idjam", "count", "window_start", "window_end",
     ],

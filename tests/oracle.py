@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "watch_targets", "page_visits", "captures", "topic_messages",
-    "jam_history", "alert_history", "jam_stats_docs",
+    "jam_history", "alert_history", "jam_stats_docs", "jam_history_log",
 ]
 
 

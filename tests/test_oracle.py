@@ -20,7 +20,7 @@ CASES = [
                 "target_visit_coverage"]),
     (history, ["jam_history_current", "alert_history_current", "jam_history_merge", "alert_history_merge",
                "jam_history_scan", "alert_history_scan", "history_changes", "jams_raw_documents",
-               "alerts_raw_documents", "stats_docs_compact"]),
+               "alerts_raw_documents", "stats_docs_compact", "history_compaction"]),
     (analytics, ["jam_lifetimes", "alert_lifetimes", "jam_sessions", "alert_sessions", "street_slow_share",
                  "jams_alerts_same_street", "distinct_jams_exact", "heavy_hitter_jams",
                  "commune_name_variants", "duplicate_delivery_report", "offset_gap_report",
