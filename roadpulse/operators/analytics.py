@@ -189,3 +189,28 @@ def commune_name_variants(rows: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("rows"))
         .where(F.col("spellings") >= 2)
     )
+
+
+def preceding_alert(slow_rows: DataFrame, alerts: DataFrame, within: str = "30 minutes") -> DataFrame:
+    """For each jam id, the alert last seen on its street at most `within` before the jam was first slow.
+
+    Time is cut into spans of `within`. An alert counts in its own span and the next, so each jam finds all
+    its candidates in one span, and one ordered pass replaces a join of all jams and alerts of a street. Of alerts seen
+    at the same time the least id wins. A jam without a commune or street has no candidates.
+    """
+    span_us = interval_micros(within)
+    span = F.floor(F.unix_micros("at") / F.lit(span_us))
+    first = F.min_by(F.struct("commune", "streetname"), "timestamp").alias("first")
+    jams = slow_rows.groupBy("idjam").agg(first, F.min("timestamp").alias("at")).select(
+        "idjam", "at", "first.commune", "first.streetname", F.lit(True).alias("is_jam"))
+    seen = alerts.where(F.col("commune").isNotNull() & F.col("streetname").isNotNull()).select(
+        F.col("timestamp").alias("at"), "commune", "streetname", F.lit(False).alias("is_jam"), "idalert",
+        F.struct("idalert", "typealert", F.col("timestamp").alias("alert_seen")).alias("alert"))
+    events = jams.withColumn("span", span).unionByName(
+        seen.withColumn("span", F.explode(F.array(span, span + 1))), allowMissingColumns=True)
+    so_far = Window.partitionBy("commune", "streetname", "span").orderBy("at", "is_jam", F.desc("idalert")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    last = events.withColumn("last", F.last("alert", ignorenulls=True).over(so_far)).where("is_jam")
+    near = F.unix_micros("at") - F.unix_micros("last.alert_seen") <= span_us
+    return last.select("idjam", F.col("at").alias("slow_since"), "commune", "streetname", F.when(near, F.col("last")).alias("a")).select(
+        "idjam", "slow_since", "commune", "streetname", "a.idalert", "a.typealert", "a.alert_seen")

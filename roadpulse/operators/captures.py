@@ -18,6 +18,7 @@ from roadpulse.functions.jsonvalues import parse_fields
 from roadpulse.functions.text import unicode_trim
 from roadpulse.functions.timefmt import truncate_millis
 
+RECORD_ORDER = ["captured_at", "visit_id", "position"]
 CAPTURE_COLUMNS = ["visit_id", "seq", "captured_at", "url", "body"]
 
 
@@ -133,7 +134,7 @@ def _element_schema(feed: Feed) -> T.StructType:
 def extract(last: DataFrame, feed: Feed) -> DataFrame:
     """Flat records of the feed from each last response, stamped with the capture time (ms).
 
-    Columns are the feed's stored columns plus `visit_id`.
+    Columns are the feed's stored columns plus `captured_at`, `visit_id` and `position`, which order the records.
     """
     p = F.col("payload")
     elements = (
@@ -141,16 +142,50 @@ def extract(last: DataFrame, feed: Feed) -> DataFrame:
         .where(payload_is_object(p))
         .select(
             "visit_id",
-            truncate_millis("captured_at").alias("ts"),
-            F.explode(object_elements(p, feed.payload_array)).alias("element"),
+            "captured_at",
+            F.posexplode(object_elements(p, feed.payload_array)).alias("position", "element"),
         )
-        .select("visit_id", "ts", parse_fields(F.col("element"), _element_schema(feed)).alias("e"))
+        .select(*RECORD_ORDER, parse_fields(F.col("element"), _element_schema(feed)).alias("e"))
     )
     cols = [
-        (F.col("ts") if f.stored == "timestamp" else F.col(f"e.{f.payload}")).alias(f.stored)
+        (truncate_millis("captured_at") if f.stored == "timestamp" else F.col(f"e.{f.payload}")).alias(f.stored)
         for f in feed.fields
     ]
-    return elements.select(*cols, "visit_id")
+    return elements.select(*cols, *RECORD_ORDER)
+
+
+def yielded_ids(last: DataFrame) -> DataFrame:
+    """Ids of the jams and alerts in each last response, from one parse of its body: visit_id, kind, id."""
+    p = F.col("payload")
+    kinds = F.array(*[
+        F.struct(F.lit(feed.kind).alias("kind"), object_elements(p, feed.payload_array).alias("elements"))
+        for feed in (JAMS, ALERTS)
+    ])
+    element_id = parse_fields(F.col("element"), T.StructType([T.StructField("id", T.StringType())]))["id"]
+    return (
+        with_payload(last).where(payload_is_object(p))
+        .select("visit_id", F.explode(kinds).alias("k"))
+        .select("visit_id", "k.kind", F.explode("k.elements").alias("element"))
+        .select("visit_id", "kind", element_id.alias("id"))
+        .where(F.col("id").isNotNull())
+    )
+
+
+def unique_yield(visits: DataFrame, ids: DataFrame) -> DataFrame:
+    """Per target url: its visits, the distinct jams and alerts they yielded, and those no other target yielded.
+
+    An id seen by many targets shrinks to one row per target before it is counted.
+    """
+    seen = ids.join(visits.select("visit_id", "target_url"), "visit_id").select("kind", "id", "target_url").distinct()
+    only = seen.groupBy("kind", "id").agg(F.count("*").alias("n"), F.min("target_url").alias("target_url")).where("n = 1")
+
+    def tally(rows: DataFrame, what: str) -> DataFrame:
+        return rows.select("target_url", F.lit(what).alias("what") if what == "visits" else F.concat(F.lit(what), "kind").alias("what"))
+
+    tallies = tally(visits, "visits").unionByName(tally(seen, "")).unionByName(tally(only, "only_"))
+    columns = {"visits": "visits", "jams": "jam", "only_jams": "only_jam", "alerts": "alert", "only_alerts": "only_alert"}
+    return tallies.groupBy("target_url").agg(*[
+        F.count(F.when(F.col("what") == what, 1)).alias(name) for name, what in columns.items()])
 
 
 def visit_status(visits: DataFrame, last: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ map-side before their shuffle; a hot id collapses to one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.feeds import SLOW_SPEED_KMH, WINDOW, Feed
@@ -88,6 +88,25 @@ def hourly_slow_summary(slow_rows: DataFrame) -> DataFrame:
     )
 
 
+def compared_with_usual(rows: DataFrame) -> DataFrame:
+    """Rows per hour, commune and country beside the usual number at that hour of the UTC day.
+
+    Usual is the mean over all other days from the first to the last day of `rows`, days without rows included.
+    It is null if there is one day only. Only hourly counts are compared, never the rows themselves.
+    """
+    hourly = _windowed(rows, "1 hour").groupBy("w", "commune", "country").agg(F.count("*").alias("observations"))
+    hours = hourly.withColumn("hour", F.floor(F.unix_seconds("w.start") / 3600))
+    day = F.floor(F.col("hour") / 24)
+    days = hours.agg(F.max(day) - F.min(day) + 1).scalar()
+    same_hour = Window.partitionBy("commune", "country", F.pmod("hour", F.lit(24)))
+    others = F.sum("observations").over(same_hour) - F.col("observations")
+    compared = hours.withColumn("usual", F.try_divide(others.cast("double"), days - 1))
+    return compared.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "commune", "country", "observations",
+        "usual", F.try_divide(F.col("observations").cast("double"), F.col("usual")).alias("ratio"),
+    )
+
+
 def normalised_type(col: str = "typealert"):
     """Alert type with surrounding white space removed and upper-cased, so variants fall together."""
     return F.upper(unicode_trim(col))

@@ -41,6 +41,22 @@ def changes(before: DataFrame, load: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def count_corrections(stored: DataFrame, recount: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """Recounted groups whose stored count is missing or different, in the statistics layout plus `stored_count`.
+
+    Groups found only in the store are not listed: their messages may no longer exist. Null keys match null.
+    """
+    group = group or STATS_GROUP
+    old = stored.select(*group, F.col("count").alias("stored_count"))
+    both = old.unionByName(recount.select(*group, "count", "window_end"), allowMissingColumns=True)
+    return (
+        both.groupBy(*group)
+        .agg(*[F.max(c).alias(c) for c in ("stored_count", "count", "window_end")])
+        .where(F.col("count").isNotNull() & ~F.col("count").eqNullSafe(F.col("stored_count")))
+        .select(*[c for c in group if c != "window_start"], "stored_count", "count", "window_start", "window_end")
+    )
+
+
 def compact_stats(docs: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Per statistics group, the values of the document written by the latest batch."""
     group = group or STATS_GROUP

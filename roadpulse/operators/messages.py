@@ -145,6 +145,48 @@ def feed_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.select(*feed.columns)
 
 
+# Fields of both kinds of record, in one layout.
+RECORD = {
+    "commune": "string", "country": "string", "streetname": "string", "streetend": "string",
+    "speedkmh": "double", "length": "double", "typealert": "string", "timestamp": "timestamp",
+}
+
+
+def common_records(rows: DataFrame, feed: Feed, *others: str) -> DataFrame:
+    """Rows of either feed in one layout: `others`, the id, and the fields of both kinds, null where a kind has none."""
+    fields = [(F.col(c) if c in feed.columns else F.lit(None)).cast(t).alias(c) for c, t in RECORD.items()]
+    return rows.select(*others, F.col(feed.id_column).alias("id"), *fields)
+
+
+def decode_either_name(messages: DataFrame, feed: Feed) -> DataFrame:
+    """Decode messages whose fields may stand under their names in the map payload.
+
+    A field that is null under its message name is read under its payload name. The timestamp may also be a
+    number: whole milliseconds since the epoch, in the years 1 to 9999. Other rules are those of `decode`.
+    """
+    text = utf8_text("value")
+    payload = T.StructType([
+        *[T.StructField(f.payload, f.dtype) for f in feed.fields if f.payload], T.StructField("timestamp", T.DoubleType()),
+    ])
+    parsed = (
+        messages.where(F.col("topic") == feed.topic)
+        .select(*MESSAGE_KEY, framed_object(text, feed.message_schema).alias("m"), framed_object(text, payload).alias("p"))
+        .select(*MESSAGE_KEY, whole_object("m").alias("m"), whole_object("p").alias("p"))
+    )
+    millis = F.col("p.timestamp")
+    instant = F.when(
+        (millis == F.rint(millis)) & millis.between(-62_135_596_800_000, 253_402_300_799_999),
+        F.timestamp_millis(millis.cast("bigint")),
+    )
+    fields = [
+        F.coalesce(F.col("m")[f.message], F.col("p")[f.payload]) if f.payload
+        else F.coalesce(parse_iso_instant(F.col("m")[f.message]), instant)
+        for f in feed.fields
+    ]
+    return parsed.select(
+        *MESSAGE_KEY, F.col("m").isNotNull().alias("parse_ok"), *[c.alias(f.stored) for c, f in zip(fields, feed.fields)])
+
+
 def replay(messages: DataFrame) -> DataFrame:
     """Every message once, its value decoded to text for inspection; nothing parsed or filtered."""
     return messages.dropDuplicates(MESSAGE_KEY).select(

@@ -52,6 +52,11 @@ def jams_alerts_same_street(spark: SparkSession, folder: str) -> DataFrame:
     return A.same_street_windows(slow_jams(spark, folder), _alerts(spark, folder))
 
 
+def jam_preceding_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """For each slow jam, the alert last seen on its street in the half hour before it began, as a likely cause."""
+    return A.preceding_alert(slow_jams(spark, folder), _alerts(spark, folder))
+
+
 def distinct_jams_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct jams per commune, country and UTC day."""
     return A.distinct_jams_per_day(_jams(spark, folder))
@@ -226,3 +231,15 @@ def street_graph_components(spark: SparkSession, folder: str) -> DataFrame:
 def street_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Random-walk rank of streets by slow traffic flowing into them along jam links."""
     return G.random_walk_rank(G.links(slow_jams(spark, folder)), damping=0.85)
+
+JAM_PRECEDING_ALERT_SQL = f"""
+WITH jams AS (SELECT idjam, min("timestamp") AS slow_since, arg_min(struct_pack(c := commune, s := streetname), "timestamp") AS f
+              FROM ({Q.slow_sql(JAMS)}) j GROUP BY idjam),
+ranked AS (
+  SELECT j.idjam, j.slow_since, j.f.c AS commune, j.f.s AS streetname, a.idalert, a.typealert, a."timestamp" AS alert_seen,
+         row_number() OVER (PARTITION BY j.idjam ORDER BY a."timestamp" DESC NULLS LAST, a.idalert) AS rn
+  FROM jams j LEFT JOIN ({Q.dedup_sql(ALERTS)}) a
+    ON a.commune = j.f.c AND a.streetname = j.f.s
+   AND a."timestamp" BETWEEN j.slow_since - INTERVAL 30 MINUTE AND j.slow_since)
+SELECT * EXCLUDE rn FROM ranked WHERE rn = 1
+"""

@@ -97,18 +97,15 @@ def published_records(published: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("timestamp"),
         F.col("value"),
     )
-    jams = M.decode(landed, JAMS).select(
-        "topic", F.col("idjam").alias("id"), "commune", "country", "streetname", "streetend",
-        "speedkmh", "length", F.lit(None).cast("string").alias("typealert"), "timestamp",
-    )
-    alerts = M.decode(landed, ALERTS).select(
-        "topic", F.col("idalert").alias("id"), "commune", "country", "streetname",
-        F.lit(None).cast("string").alias("streetend"), F.lit(None).cast("double").alias("speedkmh"),
-        F.lit(None).cast("double").alias("length"), "typealert", "timestamp",
-    )
+    jams, alerts = (M.common_records(M.decode(landed, feed), feed, "topic") for feed in (JAMS, ALERTS))
     return jams.unionByName(alerts)
 
 
+def target_unique_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """What each map target yields that no other target does: a target without any is redundant."""
+    return CP.unique_yield(read_table(spark, folder, "page_visits"), CP.yielded_ids(captures_last_response(spark, folder)))
+
+
 def capture_publish_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the producer job into a new folder and return the published records."""
     return publish_records(spark, folder, run_dir(spark, "capture_publish"))
@@ -140,8 +137,9 @@ def _extract_sql(feed) -> str:
         else:
             cols.append(f"json_extract_string(e, '$.{f.payload}') AS {f.stored}")
     return f"""
-    SELECT {", ".join(cols)}, visit_id FROM (
-      SELECT visit_id, captured_at, unnest(json_extract(body, '$.{feed.payload_array}[*]')) AS e
+    SELECT {", ".join(cols)}, captured_at, visit_id, "position" FROM (
+      SELECT visit_id, captured_at, unnest(json_extract(body, '$.{feed.payload_array}[*]')) AS e,
+             unnest(range(json_array_length(body, '$.{feed.payload_array}')::BIGINT)) AS "position"
       FROM ({_LAST_OBJECTS}) o
       WHERE json_type(body, '$.{feed.payload_array}') = 'ARRAY') x
     WHERE json_type(e) = 'OBJECT'
@@ -227,3 +225,24 @@ SELECT 'alerts' AS topic, idalert AS id, commune, country, streetname, NULL::VAR
        NULL::DOUBLE AS speedkmh, NULL::DOUBLE AS length, typealert, "timestamp"
 FROM ({_extract_sql(ALERTS)}) a
 """
+
+_TARGET_IDS = f"""
+SELECT DISTINCT kind, id, target_url FROM (
+  SELECT 'jam' AS kind, idjam AS id, visit_id FROM ({_extract_sql(JAMS)}) j
+  UNION ALL SELECT 'alert', idalert, visit_id FROM ({_extract_sql(ALERTS)}) a) r
+JOIN page_visits USING (visit_id) WHERE id IS NOT NULL
+"""
+
+TARGET_UNIQUE_YIELD_SQL = f"""
+WITH ids AS ({_TARGET_IDS}),
+counted AS (
+  SELECT i.*, NOT EXISTS (SELECT 1 FROM ids o WHERE o.kind = i.kind AND o.id = i.id AND o.target_url <> i.target_url) AS alone
+  FROM ids i)
+SELECT v.target_url, v.visits, count(*) FILTER (kind = 'jam') AS jams, count(*) FILTER (kind = 'jam' AND alone) AS only_jams,
+       count(*) FILTER (kind = 'alert') AS alerts, count(*) FILTER (kind = 'alert' AND alone) AS only_alerts
+FROM (SELECT target_url, count(*) AS visits FROM page_visits GROUP BY 1) v LEFT JOIN counted c USING (target_url)
+GROUP BY v.target_url, v.visits
+"""
+
+JAM_RECORDS_SQL = _extract_sql(JAMS)
+ALERT_RECORDS_SQL = _extract_sql(ALERTS)

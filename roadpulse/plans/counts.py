@@ -56,6 +56,11 @@ def country_daily_alerts_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return C.daily_alerts_by_type(deduped(spark, folder, ALERTS))
 
 
+def congestion_vs_usual(spark: SparkSession, folder: str) -> DataFrame:
+    """Slow observations per commune and hour against the usual number at that hour: abnormal congestion stands out."""
+    return C.compared_with_usual(slow_jams(spark, folder))
+
+
 def _counts_sql(src: str, keys: list[str], seconds: int = 300) -> str:
     k = ", ".join(keys)
     return f"""
@@ -109,3 +114,17 @@ SELECT {Q.utc_day_sql('"timestamp"')} AS day, country,
 FROM ({Q.dedup_sql(ALERTS)}) a
 GROUP BY 1, 2, 3
 """
+
+CONGESTION_VS_USUAL_SQL = f"""
+WITH hourly AS (SELECT epoch_us("timestamp") // 3600000000 AS h, commune, country, count(*) AS n
+                FROM ({Q.slow_sql(JAMS)}) s GROUP BY ALL),
+span AS (SELECT max(h // 24) - min(h // 24) + 1 AS days FROM hourly),
+compared AS (
+  SELECT a.h, a.commune, a.country, a.n, coalesce(sum(b.n), 0) / nullif((SELECT days FROM span) - 1, 0) AS usual
+  FROM hourly a LEFT JOIN hourly b ON b.h % 24 = a.h % 24 AND b.h <> a.h
+   AND b.commune IS NOT DISTINCT FROM a.commune AND b.country IS NOT DISTINCT FROM a.country
+  GROUP BY a.h, a.commune, a.country, a.n)
+SELECT to_timestamp(h * 3600) AS window_start, to_timestamp(h * 3600 + 3600) AS window_end, commune, country,
+       n AS observations, usual, n / nullif(usual, 0) AS ratio
+FROM compared
+"""

@@ -15,7 +15,7 @@ ISO_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 _NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
 
 
-def messages_text_sql(topic_filter: str) -> str:
+def messages_text_sql(topic_filter: str, table: str = "topic_messages") -> str:
     """Messages with their value as text and a strict is-object flag."""
     return f"""
     SELECT topic, "partition", "offset", "timestamp" AS broker_time, txt,
@@ -23,7 +23,7 @@ def messages_text_sql(topic_filter: str) -> str:
                 WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT'
                 ELSE false END AS ok
     FROM (SELECT topic, "partition", "offset", "timestamp", decode(value) AS txt
-          FROM topic_messages WHERE {topic_filter}) s
+          FROM {table} WHERE {topic_filter}) s
     """
 
 

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "watch_targets", "page_visits", "captures", "topic_messages",
     "jam_history", "alert_history", "jam_stats_docs", "jam_history_log",
+    "quarantined_messages",
 ]
 
 
