@@ -15,12 +15,12 @@ from __future__ import annotations
 import argparse
 
 from roadpulse.feeds import FEEDS
-from roadpulse.plans import analytics, captures, counts, history, learning, messages, streams
+from roadpulse.plans import analytics, captures, counts, history, learning, messages, recovery, streams
 from roadpulse.session import build_session
 from roadpulse.sources.tables import read_table
 from roadpulse.streaming.sources import kafka_messages, landed_messages
 
-BATCH_MODULES = [messages, counts, captures, history, analytics, learning]
+BATCH_MODULES = [messages, counts, captures, history, analytics, learning, recovery]
 
 
 def batch_query(name: str):
@@ -42,8 +42,8 @@ def main(argv: list[str] | None = None) -> None:
     q.add_argument("--tables", required=True, help="folder of landed tables (<name>.parquet)")
     q.add_argument("--out", required=True)
 
-    s = sub.add_parser("stream", help="run the live job of one feed")
-    s.add_argument("--feed", choices=sorted(FEEDS), required=True)
+    s = sub.add_parser("stream", help="run the live job of one feed, or of both")
+    s.add_argument("--feed", choices=[*sorted(FEEDS), "both"], required=True)
     s.add_argument("--root", required=True, help="shared folder for checkpoint, state and outputs")
     src = s.add_mutually_exclusive_group(required=True)
     src.add_argument("--kafka", help="bootstrap servers")
@@ -51,6 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--history", help="folder of tables holding the starting history table")
     s.add_argument("--trigger", default="1 minute", help="processing-time trigger interval")
     s.add_argument("--available", action="store_true", help="process what is available now, then stop")
+    s.add_argument("--offsets", default="earliest", help="where a new job starts: earliest, latest or offsets as JSON (Kafka)")
     s.add_argument("--max-offsets", type=int, help="rate limit per micro-batch (Kafka)")
 
     b = sub.add_parser("backfill", help="rebuild every output of a feed from the retained topic")
@@ -65,13 +66,17 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "query":
         batch_query(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
     elif args.command == "stream":
-        feed = FEEDS[args.feed]
+        topics = sorted(FEEDS) if args.feed == "both" else [args.feed]
         if args.kafka:
-            source = kafka_messages(spark, args.kafka, max_offsets_per_trigger=args.max_offsets)
+            source = kafka_messages(spark, args.kafka, ",".join(topics), args.offsets, args.max_offsets)
         else:
             source = landed_messages(spark, args.landed)
-        starting = read_table(spark, args.history, streams.HISTORY_TABLES[feed.topic]) if args.history else None
-        job = streams.feed_job(spark, feed, args.root, starting)
+        starting = {t: read_table(spark, args.history, streams.HISTORY_TABLES[t]) for t in topics} if args.history else {}
+        if args.feed == "both":
+            trigger = {"availableNow": True} if args.available else {"processingTime": args.trigger}
+            streams.run_traffic(spark, source, args.root, starting, trigger)
+            return
+        job = streams.feed_job(spark, FEEDS[args.feed], args.root, starting.get(args.feed))
         if args.available:
             job.run_available(source)
         else:

@@ -7,10 +7,14 @@ raises, so the job or micro-batch fails with it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadpulse.feeds import Feed
+
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -76,6 +80,23 @@ def write_documents(rows: DataFrame, resource: str, nodes: str, id_column: str |
     w.mode("append").save()
 
 
+def external_store(feed: Feed, keyspace: str, host: str, nodes: str) -> Callable[[str, DataFrame], None]:
+    """Where a live job of `feed` sends its outputs: history to Cassandra, documents and statistics to Elasticsearch.
+
+    A document's id is a hash of its key columns, so a repeated write replaces it.
+    """
+    keys = {"raw": [feed.id_column, "timestamp"], "stats": ["window_start", *feed.count_keys]}
+
+    def store(output: str, rows: DataFrame) -> None:
+        if output == "history":
+            write_keyed_table(rows, keyspace, f"{feed.kind}_history", host)
+        else:
+            key = F.to_json(F.struct(*keys[output]), {"ignoreNullFields": "false"})
+            write_documents(rows.withColumn("doc_id", F.sha2(key, 256)), f"{feed.topic}_{output}", nodes, "doc_id")
+
+    return store
+
+
 def kafka_replay(spark: SparkSession, servers: str, topics: str = "jams,alerts") -> DataFrame:
     """Both topics from the earliest offset as a bounded batch, in the landed-message layout."""
     return (
