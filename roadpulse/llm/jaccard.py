@@ -52,23 +52,33 @@ def _need(shingles: np.ndarray) -> int:
 
 
 def _deal(buckets: int):
-    """Hand each counted shingle, with its set's key, to a bucket chosen by the shingle's hash."""
-
-    def hand_on(held: list[tuple], seen: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        keys = np.array(list(seen), np.uint64)
-        sizes = [len(x) for x in seen.values()]
-        shingles = np.concatenate([*seen.values(), np.zeros(0, np.uint64)])
-        owner = np.repeat(keys, sizes)
-        bucket = (mix(shingles) % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        docs = np.array(held, dtype=np.int64).reshape(-1, 5)
+    """Hand each counted shingle, with its set's key, to a bucket chosen by the shingle's hash.
+
+    If a task holds several sets with one shingle, each set counts it as shared right here, and the bucket is told
+    once, for key 0. So a passage that a third of the corpus repeats takes one place per task, not one per text.
+    """
+
+    def hand_on(held: list[tuple], seen: dict[int, tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        docs = np.array(held, dtype=np.int64).reshape(-1, 6)
+        shingles = np.concatenate([*(x for _, x in seen.values()), np.zeros(0, np.uint64)])
+        which = np.repeat(np.arange(len(seen)), np.array([len(x) for _, x in seen.values()], int))
+        spread = mix(shingles)
+        order = np.argsort(spread)
+        shingles, which, spread = shingles[order], which[order], spread[order]
+        begins = np.flatnonzero(np.r_[True, spread[1:] != spread[:-1]][: len(spread)])
+        times = np.diff(np.r_[begins, len(spread)])
+        several = np.repeat(times > 1, times)
+        docs[[row for row, _ in seen.values()], 5] = np.bincount(which[several], minlength=len(seen))
+        owner = np.where(several, np.uint64(0), np.array(list(seen), np.uint64)[which])
+        shingles, owner, spread = shingles[begins], owner[begins], spread[begins]
+        bucket = (spread >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
         home = (docs[:, 4].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
         rows = []
         for b in range(buckets):
-            part = order[cuts[b] : cuts[b + 1]]
+            part = slice(cuts[b], cuts[b + 1])
             mine = docs[home == b]
-            if len(part) or len(mine):
+            if cuts[b] < cuts[b + 1] or len(mine):
                 low = (shingles[part] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
                 rows.append((b, low.tobytes(), owner[part].tobytes(), mine.tobytes()))
         yield pa.RecordBatch.from_pylist(
@@ -83,13 +93,13 @@ def _deal(buckets: int):
             rows = batch.column("row").to_pylist()
             for row, doc, shingles in zip(rows, ids, shingle_sets(batch.column("text"))):
                 if not len(shingles):
-                    held.append((row, doc, 0, 1, 0))
+                    held.append((row, doc, 0, 1, 0, 0))
                     continue
                 key = int(set_key(shingles))
-                held.append((row, doc, len(shingles), _need(shingles), int(np.uint64(key).view(np.int64))))
+                held.append((row, doc, len(shingles), _need(shingles), int(np.uint64(key).view(np.int64)), 0))
                 if key not in seen:
-                    seen[key] = _counted_part(shingles)
-                    size += len(seen[key])
+                    seen[key] = len(held) - 1, _counted_part(shingles)
+                    size += len(seen[key][1])
                 if size >= FLUSH:
                     yield from hand_on(held, seen)
                     held, seen, size = [], {}, 0
@@ -102,7 +112,7 @@ def _deal(buckets: int):
 def _count_shared(bucket: pa.Table) -> pa.Table:
     """For one bucket: how many of its shingles each set shares with a different set."""
     join = lambda name, kind: np.frombuffer(b"".join(bucket.column(name).to_pylist()), kind)
-    shingles, owners, docs = join("shingles", np.uint32), join("owners", np.uint64), join("docs", np.int64).reshape(-1, 5)
+    shingles, owners, docs = join("shingles", np.uint32), join("owners", np.uint64), join("docs", np.int64).reshape(-1, 6)
     order = np.argsort(shingles, kind="stable")
     shingles, owners = shingles[order], owners[order]
     begins = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]][: len(shingles)])
@@ -115,7 +125,7 @@ def _count_shared(bucket: pa.Table) -> pa.Table:
     else:
         keys, times = owners, owners
     none = np.full(len(keys), 0, np.int64)
-    columns = [np.r_[docs[:, i], none] for i in range(4)] + [np.r_[docs[:, 4], keys.view(np.int64)], np.r_[np.zeros(len(docs), np.int64), times.astype(np.int64)]]
+    columns = [np.r_[docs[:, i], none] for i in range(4)] + [np.r_[docs[:, 4], keys.view(np.int64)], np.r_[docs[:, 5], times.astype(np.int64)]]
     names = ["row", "doc_id", "n", "need", "key", "shared"]
     out = pa.table(dict(zip(names, columns)))
     real = pa.array(np.r_[np.ones(len(docs), bool), np.zeros(len(keys), bool)])
