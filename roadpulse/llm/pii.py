@@ -11,7 +11,9 @@ trained on the resulting probabilities and decides.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -120,9 +122,11 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text").to_pylist():
             text = text or ""
             sure = [(a, KINDS.index(k), k, b, None) for k, a, b in base_spans(text)]
-            taken = sorted((s[0], s[3]) for s in sure)
+            begins = sorted(s[0] for s in sure)
+            reach = [0, *accumulate((end for _, end in sorted((s[0], s[3]) for s in sure)), max)]
             for k, a, b in loose_spans(text):
-                if not any(x < b and a < y for x, y in taken):
+                # Of the sure spans that begin before b, none may reach beyond a.
+                if reach[bisect_left(begins, b)] <= a:
                     v = votes(k, text[a:b], text[max(0, a - NEAR) : a])
                     sure.append((a, KINDS.index(k), k, b, ":".join(map(str, (k, *v)))))
             found.append([dict(zip(("start", "rank", "kind", "end", "signature"), s)) for s in sorted(sure, key=lambda s: s[:4])])
