@@ -69,15 +69,30 @@ def last_response(matching_rows: DataFrame) -> DataFrame:
     )
 
 
-def with_payload(responses: DataFrame) -> DataFrame:
-    """Adds `payload`, the body parsed as strict JSON into a VARIANT (null when invalid).
+def _first_of_two(responses: DataFrame) -> Column:
+    """The body as the first of two array elements: text after it would add elements or break the array.
 
-    The body is parsed as the first of two array elements, so text after it doesn't pass unnoticed.
+    A repeated key is valid JSON and its last value counts, which variants allow only by a session setting.
     """
-    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))), "$", "array<variant>")
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))), "$", "array<variant>")
+
+
+def with_payload(responses: DataFrame) -> DataFrame:
+    """Adds `payload`, the body parsed as strict JSON into a VARIANT (null when invalid)."""
+    pair = _first_of_two(responses)
     return responses.withColumn("payload", F.when(F.size(pair) == 2, F.get(pair, F.lit(0))))
 
 
+def object_payloads(responses: DataFrame) -> DataFrame:
+    """Responses whose body is a JSON object, with the object as `payload`.
+
+    Other bodies explode to no row. A filter would be pushed below the parse and repeat it.
+    """
+    whole = F.filter(F.array(_first_of_two(responses)), lambda q: (F.size(q) == 2) & payload_is_object(F.get(q, F.lit(0))))
+    return responses.withColumn("payload", F.explode(F.transform(whole, lambda q: F.get(q, F.lit(0)))))
+
+
 def payload_is_object(payload: Column) -> Column:
     return F.coalesce(F.try_variant_get(payload, "$", "map<string,variant>").isNotNull(), F.lit(False))
 
@@ -115,8 +130,7 @@ def valid_payload(last: DataFrame) -> DataFrame:
     """Last responses whose body is a JSON object, with which record arrays it holds."""
     p = F.col("payload")
     return (
-        with_payload(last)
-        .where(payload_is_object(p))
+        object_payloads(last)
         .select(
             "visit_id",
             "seq",
@@ -138,8 +152,7 @@ def extract(last: DataFrame, feed: Feed) -> DataFrame:
     """
     p = F.col("payload")
     elements = (
-        with_payload(last)
-        .where(payload_is_object(p))
+        object_payloads(last)
         .select(
             "visit_id",
             "captured_at",
@@ -163,7 +176,7 @@ def yielded_ids(last: DataFrame) -> DataFrame:
     ])
     element_id = parse_fields(F.col("element"), T.StructType([T.StructField("id", T.StringType())]))["id"]
     return (
-        with_payload(last).where(payload_is_object(p))
+        object_payloads(last)
         .select("visit_id", F.explode(kinds).alias("k"))
         .select("visit_id", "k.kind", F.explode("k.elements").alias("element"))
         .select("visit_id", "kind", element_id.alias("id"))
@@ -256,8 +269,7 @@ def field_census(matching_rows: DataFrame) -> DataFrame:
         ]
     )
     per_element = (
-        with_payload(matching_rows)
-        .where(payload_is_object(p))
+        object_payloads(matching_rows)
         .select("visit_id", "seq", F.explode(kinds).alias("k"))
         .select("visit_id", "seq", "k.kind", F.explode("k.elements").alias("element"))
         .select("visit_id", "seq", "kind", F.explode(F.json_object_keys("element")).alias("field"))

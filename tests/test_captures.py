@@ -59,6 +59,10 @@ def test_visit_cases(spark):
         (['{"jams":[],"alerts":[]}'], None, ("ok", 0, 0)),
         (['{"jams":{"id":1},"alerts":[{"id":"a"}]}'], None, ("ok", 0, 1)),
         (['{"jams":[{"id":1},null,5,[2],{"id":3}],"alerts":[]}'], None, ("ok", 2, 0)),
+        # Text after the object makes it invalid; of a repeated key the last value counts.
+        (['{"jams":[{"id":1}],"alerts":[]} more'], None, ("invalid_json", 0, 0)),
+        (['{"jams":[{"id":1}],"alerts":[]},{}'], None, ("invalid_json", 0, 0)),
+        (['{"jams":[],"jams":[{"id":1,"id":2}],"alerts":[]}'], None, ("ok", 1, 0)),
     ]
     for bodies, urls, want in cases:
         assert _outcome(spark, _visit(spark, bodies, urls)) == want, bodies
@@ -119,3 +123,12 @@ def test_targets_csv_round_trip_keeps_every_character(spark):
 
     back = sorted(map(tuple, read_targets_csv(spark, path).collect()), key=lambda r: str(r[0]))
     assert back == sorted(map(missing_as_none, rows), key=lambda r: str(r[0]))
+
+
+def test_repeated_key_takes_its_last_value_and_the_body_is_parsed_once(spark):
+    # Made-up map response for the test.
+    last = CP.last_response(_visit(spark, ['{"jams":[],"jams":[{"id":1,"id":2}]}']))
+    rows = CP.extract(last, JAMS)
+    assert [r.idjam for r in rows.collect()] == ["2"]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parse_json") + plan.count("parseJson") == 1
