@@ -1,4 +1,4 @@
-"""Command line: run a batch query, a live feed job or a backfill.
+"""Command line: batch queries, live feed jobs, backfills, publishing, topic replay and log compaction.
 
     spark-submit --py-files roadpulse.zip roadpulse/cli.py query jams_window_counts \
         --tables /data/traffic --out /out/counts
@@ -15,9 +15,12 @@ from __future__ import annotations
 import argparse
 
 from roadpulse.feeds import FEEDS
+from roadpulse.operators.messages import replay
 from roadpulse.plans import analytics, captures, counts, history, learning, messages, recovery, streams
 from roadpulse.session import build_session
+from roadpulse.sources.sinks import kafka_replay
 from roadpulse.sources.tables import read_table
+from roadpulse.streaming.feedjob import FeedStreamJob
 from roadpulse.streaming.sources import kafka_messages, landed_messages
 
 BATCH_MODULES = [messages, counts, captures, history, analytics, learning, recovery]
@@ -60,6 +63,20 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--root", required=True)
     b.add_argument("--per-minute", action="store_true", help="apply the live per-minute watermark")
 
+    p = sub.add_parser("publish", help="turn captured map responses into topic messages")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--out", required=True, help="folder for the visits' status and, without --kafka, the messages")
+    p.add_argument("--kafka", help="bootstrap servers to publish to")
+
+    r = sub.add_parser("replay", help="write every message of both topics as text, for inspection")
+    r.add_argument("--kafka", required=True, help="bootstrap servers")
+    r.add_argument("--out", required=True)
+
+    c = sub.add_parser("compact", help="fold the logs of a feed's job into snapshots that reads start from")
+    c.add_argument("--feed", choices=sorted(FEEDS), required=True)
+    c.add_argument("--root", required=True, help="root folder of the job")
+    c.add_argument("--upto", type=int, required=True, help="last micro-batch to fold; it must be committed")
+
     args = parser.parse_args(argv)
     spark = build_session()
 
@@ -82,6 +99,12 @@ def main(argv: list[str] | None = None) -> None:
         else:
             job.start(source, trigger={"processingTime": args.trigger})
             streams.run_until_any_stops(spark)
+    elif args.command == "publish":
+        captures.publish_records(spark, args.tables, args.out, args.kafka)
+    elif args.command == "replay":
+        replay(kafka_replay(spark, args.kafka)).write.mode("overwrite").parquet(args.out)
+    elif args.command == "compact":
+        FeedStreamJob(FEEDS[args.feed], args.root).compact(spark, args.upto)
     else:
         streams.backfill(spark, FEEDS[args.feed], args.tables, args.root, per_minute=args.per_minute)
 

@@ -71,21 +71,21 @@ def target_visit_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return CP.target_coverage(targets, read_table(spark, folder, "page_visits"))
 
 
-def publish_records(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def publish_records(spark: SparkSession, folder: str, out: str, kafka_servers: str | None = None) -> DataFrame:
     """Producer job: last traffic response per visit -> keyless JSON messages per topic.
 
-    Writes the messages under `out/topics` and each visit's status under
-    `out/visit_status`; returns the published records as they decode.
+    Writes the messages under `out/topics`, or to the brokers if `kafka_servers` are given, and each visit's
+    status under `out/visit_status`; returns the published records as they decode.
     """
     last = captures_last_response(spark, folder).persist()
     jams, alerts = CP.extract(last, JAMS), CP.extract(last, ALERTS)
     messages = M.encode(jams, JAMS).unionByName(M.encode(alerts, ALERTS))
     topics_path = os.path.join(out, "topics")
-    sinks.write_topics(messages, topics_path)
+    sinks.write_topics(messages, topics_path, kafka_servers)
     status = CP.visit_status(read_table(spark, folder, "page_visits"), last)
     status.write.mode("overwrite").parquet(os.path.join(out, "visit_status"))
     last.unpersist()
-    return published_records(sinks.read_topics(spark, topics_path))
+    return published_records(messages if kafka_servers else sinks.read_topics(spark, topics_path))
 
 
 def published_records(published: DataFrame) -> DataFrame:

@@ -5,8 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+from roadpulse import cli
 from roadpulse.cli import main
-from roadpulse.plans import messages
+from roadpulse.feeds import ALERTS
+from roadpulse.plans import captures, messages
+from roadpulse.sources import sinks
+from roadpulse.sources.tables import topic_messages
+from roadpulse.streaming.feedjob import FeedStreamJob
 
 
 def test_query_and_backfill_commands(spark):
@@ -17,3 +22,23 @@ def test_query_and_backfill_commands(spark):
     assert sorted(map(str, written)) == sorted(map(str, messages.jams_slow(spark, folder).collect()))
     main(["backfill", "--feed", "alerts", "--tables", folder, "--root", os.path.join(out, "bf")])
     assert {"raw", "history", "quarantine", "counts"} <= set(os.listdir(os.path.join(out, "bf")))
+    job = FeedStreamJob(ALERTS, os.path.join(out, "bf"))
+    before = [sorted(map(str, x.collect())) for x in (job.read_raw(spark), job.read_history(spark))]
+    main(["compact", "--feed", "alerts", "--root", os.path.join(out, "bf"), "--upto", "0"])
+    assert job.history.snapshot_upto(spark) == 0
+    assert [sorted(map(str, x.collect())) for x in (job.read_raw(spark), job.read_history(spark))] == before
+
+
+def test_publish_and_replay_commands_reach_the_brokers(spark, monkeypatch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = tempfile.mkdtemp(prefix="cli-")
+    main(["publish", "--tables", folder, "--out", out])
+    published = sinks.read_topics(spark, os.path.join(out, "topics")).count()
+    sent = {}
+    # Stand-ins for a broker, which tests don't have.
+    monkeypatch.setattr(captures.sinks, "write_topics", lambda rows, path, servers: sent.update({servers: rows.count()}))
+    monkeypatch.setattr(cli, "kafka_replay", lambda spark, servers: topic_messages(spark, folder))
+    main(["publish", "--tables", folder, "--out", tempfile.mkdtemp(prefix="cli-"), "--kafka", "broker:9092"])
+    assert sent == {"broker:9092": published} and published
+    main(["replay", "--kafka", "broker:9092", "--out", os.path.join(out, "replay")])
+    assert spark.read.parquet(os.path.join(out, "replay")).count() == messages.topic_replay(spark, folder).count()
