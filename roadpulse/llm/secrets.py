@@ -16,23 +16,39 @@ ASSIGNED = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
 BASE_KINDS = ("assign", "access", "hex")
+# A private key reaches through its END line. Without one it ends with its lines of base64, which may follow
+# headers such as `DEK-Info: ...`, stand in quotes or be indented; the last line may be short.
+KEY_TYPE = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+KEY_BLOCK = (
+    rf"-----BEGIN {KEY_TYPE}([^-]*+(?:-(?!----)[^-]*+)*+-----END {KEY_TYPE}"
+    r"|(?:[^A-Za-z0-9-]{0,40}[A-Z][A-Za-z-]{3,20}:\x20[^\r\n\\]*+){0,9}+(?:[^A-Za-z0-9+/=-]{0,40}+[A-Za-z0-9+/=]{20,}+)++"
+    r"(?:[^A-Za-z0-9+/=-]{1,40}+[A-Za-z0-9+/=]++(?=[\x20\t\r]*+(?:\n|\z)))?)"
+)
 # Kind, pattern, group that holds the value, least length of the value. For runs of one character class
 # a least length in the pattern finds the same matches as a filter afterwards.
 PATTERNS = (
     ("assign", ASSIGNED, 1, 12),
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
-    # Tokens with a vendor's own prefix, and private key blocks.
+    # Tokens with a vendor's own prefix, and private keys with their header.
     ("vendor", r"\b(?:gh[opsu]_|glpat-|xox[abp]-|sk_live_)[A-Za-z0-9_-]{16,}", 0, 20),
-    ("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 20),
+    ("pem", KEY_BLOCK, 1, 20),
 )
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string>"
 
 
+def _key_material(block: Column) -> Column:
+    """The base64 lines of a private key, the same however they are indented, quoted or escaped."""
+    lines = F.regexp_extract_all(F.regexp_replace(block, r"\\[nrt]", " "), F.lit("[A-Za-z0-9+/=]{20,}"), F.lit(0))
+    return F.array_join(lines, "")
+
+
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """Spans of all matches: the text between matches and the matches add up to every position."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+    if kind == "pem":
+        values = F.transform(values, _key_material)
     rank = [p[0] for p in PATTERNS].index(kind)
     pieces = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"), found.alias("found"), values.alias("value"))
