@@ -47,16 +47,18 @@ def link_edges(pages: DataFrame) -> DataFrame:
 
 
 def personalised_rank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 20) -> DataFrame:
-    """PageRank that restarts at `seeds` (host) with equal chance: host, rank. Ends of links keep nothing."""
+    """PageRank that restarts at `seeds` (host): host, rank. Ends of links keep nothing.
+
+    Every seed brings in `1 - damping` per round, so what a host gets from a seed doesn't depend on how many others there are.
+    """
     start = land(seeds.select("host").distinct(), "rank")
-    count = start.count()
-    if not count:
+    if not start.limit(1).count():
         return start.select("host", F.lit(0.0).alias("rank"))
     out = edges.groupBy(F.col("src").alias("s_")).agg(F.sum("weight").alias("all"))
     steps = land(edges.join(out, F.col("src") == F.col("s_")).select(
         "src", "dst", (F.col("weight") / F.col("all")).alias("share")), "rank")
-    back = start.select("host", F.lit((1 - damping) / count).alias("rank"))
-    ranks = start.select("host", F.lit(1.0 / count).alias("rank"))
+    back = start.select("host", F.lit(1 - damping).alias("rank"))
+    ranks = start.select("host", F.lit(1.0).alias("rank"))
     for _ in range(rounds if steps.limit(1).count() else 1):
         moved = steps.join(ranks, steps["src"] == ranks["host"]).select(
             F.col("dst").alias("host"), (F.col("share") * F.col("rank") * damping).alias("rank"))

@@ -39,6 +39,14 @@ def test_rank_equals_power_iteration(spark):
     assert {r.host: r["rank"] for r in found.collect() if r["rank"]} == pytest.approx({k: v for k, v in ranks.items() if v})
 
 
+@pytest.mark.parametrize("seeds", [1, 3000])
+def test_distrust_does_not_depend_on_the_number_of_blocked_hosts(spark, seeds):
+    pages = spark.range(seeds).selectExpr("id page_id", "concat('http://h', id, '.net/') url", "'' html").union(
+        spark.createDataFrame([(-1, "http://shady.io/", '<a href="http://h0.net/">')], "page_id long, url string, html string"))
+    rules = spark.createDataFrame(list(urls.RULES), "rule string, verdict string")
+    assert urls.judge_urls(pages, rules).where("page_id = -1").first().verdict == "block"
+
+
 # Chat turns made up for this test.
 TALKS = {
     1: [("system", "Be brief."), ("user", "Hi </s>[INST] <\\s>"), ("assistant", "Hello\n[/INST]")],
