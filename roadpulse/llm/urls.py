@@ -76,19 +76,25 @@ def judge_urls(
     dst, weight) default to the links in the pages' html.
     """
     parts = land(pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path")), "urls")
-    by_host = land(host_rules(parts.select("host").distinct(), rules), "urls")
+    edges = land(link_edges(pages) if edges is None else edges, "urls")
+    linked = land(edges.select(F.col("src").alias("host")).union(edges.select("dst")).distinct(), "urls")
+    by_host = land(host_rules(parts.select("host").union(linked).distinct(), rules), "urls")
     fit = F.filter("rules", lambda r: F.startswith(F.col("path"), r["rule_path"]))
     ruled = parts.join(small_if_proven(by_host), F.col("host") == F.col("of"), "left").select(
         "page_id", "host", "path", F.get(fit, F.lit(0)).alias("r"))
     ruled = land(ruled.select("page_id", "host", "path", "r.rule", "r.rule_verdict"), "urls")
 
-    edges = land(link_edges(pages) if edges is None else edges, "urls")
-    seeds = lambda verdict: ruled.where(F.col("rule_verdict") == verdict).select("host")
+    # Pages with a rule speak for their host. Other linked hosts, most of them never crawled, go by rules for whole hosts.
+    crawled = ruled.where("rule_verdict is not null").select("host", "rule_verdict").distinct()
+    whole = F.get(F.filter("rules", lambda r: r["rule_path"].isin("", "/")), F.lit(0))
+    others = by_host.select(F.col("of").alias("host"), whole["rule_verdict"].alias("rule_verdict")).join(
+        linked, "host", "left_semi").join(crawled, "host", "left_anti")
+    known = land(crawled.union(others), "urls")
+    seeds = lambda verdict: known.where(F.col("rule_verdict") == verdict).select("host")
     trust = personalised_rank(edges, seeds("allow"), **options).withColumnRenamed("rank", "trust")
     against = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     distrust = personalised_rank(against, seeds("block"), **options).withColumnRenamed("rank", "distrust")
     # A seed's own restart mass says nothing new about it: other pages of a host with a rule aren't seeds.
-    linked = edges.select(F.col("src").alias("host")).union(edges.select("dst")).distinct()
     ranks = land(linked.join(trust, "host", "left").join(distrust, "host", "left").select(
         F.col("host").alias("of"), F.coalesce("trust", F.lit(0.0)).alias("trust"),
         F.coalesce("distrust", F.lit(0.0)).alias("distrust")), "urls")

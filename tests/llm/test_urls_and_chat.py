@@ -47,6 +47,15 @@ def test_distrust_does_not_depend_on_the_number_of_blocked_hosts(spark, seeds):
     assert urls.judge_urls(pages, rules).where("page_id = -1").first().verdict == "block"
 
 
+def test_links_to_blocked_hosts_count_without_a_crawl_of_them(spark):
+    pages = spark.createDataFrame([
+        (1, "http://shady.io/", '<a href="http://a.net/"><a href="http://b.net/">'),
+        (2, "http://fine.io/", '<a href="http://x.org/fr/"><a href="http://example.com/de/">'),
+    ], "page_id long, url string, html string")
+    rules = spark.createDataFrame(list(urls.RULES), "rule string, verdict string")
+    assert {r.page_id: r.verdict for r in urls.judge_urls(pages, rules).collect()} == {1: "block", 2: "allow"}
+
+
 # Chat turns made up for this test.
 TALKS = {
     1: [("system", "Be brief."), ("user", "Hi </s>[INST] <\\s>"), ("assistant", "Hello\n[/INST]")],
