@@ -43,7 +43,9 @@ _EDGES = re.compile(r"^[^\w@$!|+(€]+|[^\w]+$")
 _SUSPECT = re.compile(r"[^\W\d_].*[^\W\d_]|[^\W\d_].*[\d@$!]|[\d@$!].*[^\W\d_]")
 _PLAIN = re.compile(r"[^\W\d_]+")
 _REPEATED = re.compile(r"(.)\1\1")
-_SPACED = re.compile(r"(?<!\S)(?:[^\W_] +){3,}[^\W_](?!\S)")
+_SIGNS = "".join(c for c in STANDS_FOR if not c.isalnum())
+_ONE = rf"(?:[^\W_]|[{re.escape(_SIGNS)}])"
+_SPACED = re.compile(rf"(?<!\S)(?:{_ONE} +){{3,}}{_ONE}(?!\S)")
 
 
 def symbol(letter: str) -> int:
@@ -91,7 +93,10 @@ def char_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore(disguised: str, chars: np.ndarray) -> str:
-    """The most probable word behind a disguised one, by Viterbi's algorithm over pairs of letters."""
+    """The most probable word behind a disguised one, by Viterbi's algorithm over pairs of letters.
+
+    A space is a gap within a word or the end of one, so letters with spaces between them may give several words.
+    """
     best = {(0, 0, ""): (0.0, "")}  # two symbols and the last letter -> cost, word
     for c in disguised:
         choices = [(c, 0.0)] if c.isalpha() else []
@@ -110,6 +115,8 @@ def restore(disguised: str, chars: np.ndarray) -> str:
                     offer((a, b, last), cost + more + DROP_COST, word)
             if c in BETWEEN or not choices:
                 offer((a, b, last), cost + DROP_COST, word)
+            if c == " " and last != " ":
+                offer((b, 0, " "), cost - float(chars[a, b, 0]), word + " ")
         best = after
     return min((cost - float(chars[a, b, 0]), word) for (a, b, _), (cost, word) in best.items())[1]
 
@@ -138,7 +145,12 @@ def text_words(text: str | None, chars: np.ndarray, known: dict[str, tuple[str,
             found = known[token] = readings(token, chars)
         out.update(found)
     if sum(len(t) == 1 for t in tokens) > 3:
-        out.update(restore(m[0].lower(), chars) for m in _SPACED.finditer(text))
+        for m in _SPACED.finditer(text):
+            run = m[0].lower()
+            # A sign at the end may be punctuation or a letter.
+            for spaced in {run, run.rstrip(_SIGNS + " ")}:
+                if any(c.isalnum() for c in spaced):
+                    out.update(restore(spaced, chars).split())
     return out
 
 
