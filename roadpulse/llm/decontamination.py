@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.common import land, lower_ascii, row_key, small_if_proven, table, without_rows, words
 
-MASKS = ((0, 1, 3, 6), (0, 2, 3, 5))
-SPAN = 7
+# Whichever 8 of 16 neighbouring words stand in place (or 9 of 18), one of these masks sees only such words.
+MASKS = (
+    (0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 1, 3, 5), (0, 1, 3, 6), (0, 1, 4, 5), (0, 1, 4, 6), (0, 1, 4, 9),
+    (0, 1, 5, 6), (0, 1, 5, 9), (0, 1, 7, 8), (0, 2, 3, 4), (0, 2, 3, 5), (0, 2, 4, 5), (0, 2, 5, 8), (0, 2, 6, 8),
+    (0, 2, 6, 9), (0, 2, 7, 9), (0, 3, 4, 5),
+)
 
 
 def seeds(words_: Column) -> Column:
@@ -27,7 +31,8 @@ def seeds(words_: Column) -> Column:
 
 def _seed_rows(texts: DataFrame, *keep: str) -> DataFrame:
     """One row per offset and mask with all its words present: `keep`, pos, seed."""
-    rows = texts.select(*keep, F.posexplode(seeds(F.col("words"))).alias("pos", "w"))
+    hashes = texts.select(*keep, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    rows = hashes.select(*keep, F.posexplode(seeds(F.col("hashes"))).alias("pos", "w"))
     hashed = [
         F.when(F.col(f"w.w{max(mask)}").isNotNull(), F.xxhash64(F.lit(i), *[F.col(f"w.w{o}") for o in mask]))
         for i, mask in enumerate(MASKS)
