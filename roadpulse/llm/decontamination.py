@@ -40,13 +40,28 @@ def _seed_rows(texts: DataFrame, *keep: str) -> DataFrame:
     return rows.select(*keep, "pos", F.explode(F.array(*hashed)).alias("seed")).where("seed is not null")
 
 
+def longest_stretch(places: Column, min_share: float) -> Column:
+    """Most places, of an ascending array, in one stretch of which they make up at least `min_share`."""
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("lead"), F.lit(0).alias("held"), F.lit(0).alias("most"))
+
+    def step(s: Column, i: Column) -> Column:
+        # The lead of equal words over the share they need; once it is lost, a new stretch starts.
+        lead = s["lead"] - min_share * (i - s["last"] - 1)
+        held = F.when(lead >= 0, s["held"]).otherwise(0) + 1
+        return F.struct(i.alias("last"), (F.greatest(lead, F.lit(0.0)) + (1 - min_share)).alias("lead"),
+                        held.alias("held"), F.greatest(s["most"], held).alias("most"))
+
+    return F.aggregate(places, start, step, lambda s: s["most"])
+
+
 def benchmark_overlaps(
-    docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, min_words: int = 8
+    docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, min_words: int = 8, min_stretch: int = 30
 ) -> DataFrame:
-    """Documents that hold a benchmark item: doc_id, item_id, matched_words, item_words, share.
+    """Documents that hold a benchmark item or a long part of one: doc_id, item_id, matched_words, item_words, share.
 
     A pair is reported if at least `min_share` of the item's words, and `min_words` of them, stand in the
-    document in place, at any of the offsets where a seed hit. Words compare without A-Z case. Null and
+    document in place, at any of the offsets where a seed hit. It is also reported, whatever the item's length, if
+    `min_stretch` words stand in place at one offset within a stretch of which they are `min_share`. Words compare without A-Z case. Null and
     blank texts, and items or documents with fewer words than a seed needs, overlap with nothing.
     Repeated rows are reported once.
     """
@@ -72,10 +87,13 @@ def benchmark_overlaps(
     same = F.transform(F.filter(aligned, lambda x: x["a"] == x["b"]), lambda x: x["i"])
     return (
         keyed.join(near, "key").join(small_if_proven(placed), "item_id")
-        .select("doc_id", "key", "item_id", F.size("item_words").alias("item_words"), F.explode(same).alias("i"))
-        .groupBy("doc_id", "key", "item_id", "item_words").agg(F.countDistinct("i").alias("matched_words"))
+        .select("doc_id", "key", "item_id", F.size("item_words").alias("item_words"), same.alias("same"))
+        .select("doc_id", "key", "item_id", "item_words", longest_stretch(F.col("same"), min_share).alias("stretch"),
+                F.explode("same").alias("i"))
+        .groupBy("doc_id", "key", "item_id", "item_words")
+        .agg(F.countDistinct("i").alias("matched_words"), F.max("stretch").alias("stretch"))
         .withColumn("share", F.col("matched_words") / F.col("item_words"))
-        .where((F.col("share") >= min_share) & (F.col("matched_words") >= min_words))
+        .where(((F.col("share") >= min_share) & (F.col("matched_words") >= min_words)) | (F.col("stretch") >= min_stretch))
         .select("doc_id", "item_id", "matched_words", F.col("item_words").cast("bigint").alias("item_words"),
                 "share", "key")
     )
