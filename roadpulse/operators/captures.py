@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.feeds import ALERTS, JAMS, TRAFFIC_URL_PATTERN, Feed
-from roadpulse.functions.jsonvalues import parse_fields
+from roadpulse.functions.jsonvalues import parse_fields, whole_variant
 from roadpulse.functions.text import unicode_trim
 from roadpulse.functions.timefmt import truncate_millis
+from roadpulse.session import accept_repeated_keys
 
 RECORD_ORDER = ["captured_at", "visit_id", "position"]
 CAPTURE_COLUMNS = ["visit_id", "seq", "captured_at", "url", "body"]
@@ -69,19 +70,19 @@ def last_response(matching_rows: DataFrame) -> DataFrame:
     )
 
 
-def _first_of_two(responses: DataFrame) -> Column:
-    """The body as the first of two array elements: text after it would add elements or break the array.
+def _bodies(responses: DataFrame) -> Column:
+    """An array of the parsed body, empty if it isn't one JSON value.
 
-    A repeated key is valid JSON and its last value counts, which variants allow only by a session setting.
+    Of a repeated key the last value counts. Variants reject such objects by default, so a session that wasn't
+    made by `build_session` gets the setting that accepts them.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))), "$", "array<variant>")
+    accept_repeated_keys(responses.sparkSession)
+    return whole_variant(F.col("body"))
 
 
 def with_payload(responses: DataFrame) -> DataFrame:
     """Adds `payload`, the body parsed as strict JSON into a VARIANT (null when invalid)."""
-    pair = _first_of_two(responses)
-    return responses.withColumn("payload", F.when(F.size(pair) == 2, F.get(pair, F.lit(0))))
+    return responses.withColumn("payload", F.get(_bodies(responses), F.lit(0)))
 
 
 def object_payloads(responses: DataFrame) -> DataFrame:
@@ -89,8 +90,7 @@ def object_payloads(responses: DataFrame) -> DataFrame:
 
     Other bodies explode to no row. A filter would be pushed below the parse and repeat it.
     """
-    whole = F.filter(F.array(_first_of_two(responses)), lambda q: (F.size(q) == 2) & payload_is_object(F.get(q, F.lit(0))))
-    return responses.withColumn("payload", F.explode(F.transform(whole, lambda q: F.get(q, F.lit(0)))))
+    return responses.withColumn("payload", F.explode(F.filter(_bodies(responses), payload_is_object)))
 
 
 def payload_is_object(payload: Column) -> Column:

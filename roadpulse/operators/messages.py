@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.feeds import ALERTS, JAMS, SLOW_SPEED_KMH, Feed
-from roadpulse.functions.jsonvalues import framed_object, whole_object
+from roadpulse.functions.jsonvalues import sealed_object, whole_object
 from roadpulse.functions.text import utf8_text
 from roadpulse.functions.timefmt import iso_utc_millis, parse_iso_instant
 
@@ -46,8 +46,8 @@ def decode(messages: DataFrame, feed: Feed) -> DataFrame:
         "partition",
         "offset",
         F.col("timestamp").alias("broker_time"),
-        framed_object(text, feed.message_schema).alias("frame"),
-    ).withColumn("m", whole_object("frame")).withColumn("parse_ok", F.col("m").isNotNull())
+        sealed_object(text, feed.message_schema).alias("sealed"),
+    ).withColumn("m", whole_object("sealed")).withColumn("parse_ok", F.col("m").isNotNull())
     return staged.select(
         "topic", "partition", "offset", "broker_time", "parse_ok",
         *_decoded_columns(feed, F.col("m"), F.col("parse_ok")),
@@ -72,8 +72,8 @@ def decode_any(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         F.col("timestamp").alias("broker_time"),
-        framed_object(text, _ANY_SCHEMA).alias("frame"),
-    ).withColumn("m", whole_object("frame")).withColumn("parse_ok", F.col("m").isNotNull())
+        sealed_object(text, _ANY_SCHEMA).alias("sealed"),
+    ).withColumn("m", whole_object("sealed")).withColumn("parse_ok", F.col("m").isNotNull())
     raw_id = F.when(F.col("topic") == JAMS.topic, F.col("m.idJam")).otherwise(F.col("m.idAlert"))
     return staged.select(
         "topic", "partition", "offset", "broker_time", "parse_ok",
@@ -170,7 +170,7 @@ def decode_either_name(messages: DataFrame, feed: Feed) -> DataFrame:
     ])
     parsed = (
         messages.where(F.col("topic") == feed.topic)
-        .select(*MESSAGE_KEY, framed_object(text, feed.message_schema).alias("m"), framed_object(text, payload).alias("p"))
+        .select(*MESSAGE_KEY, sealed_object(text, feed.message_schema).alias("m"), sealed_object(text, payload).alias("p"))
         .select(*MESSAGE_KEY, whole_object("m").alias("m"), whole_object("p").alias("p"))
     )
     millis = F.col("p.timestamp")

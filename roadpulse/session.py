@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A captured body may repeat a key of an object; its last value counts.
+    REPEATED_KEYS: "true",
     # Streaming state in RocksDB keeps large dedup and count state off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -39,6 +43,12 @@ def build_session(
     return b.getOrCreate()
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let variants accept repeated keys in this session, unless they do already."""
+    if spark.conf.get(REPEATED_KEYS) != "true":
+        spark.conf.set(REPEATED_KEYS, "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by `spark.checkpoint.dir`.
 

@@ -27,6 +27,21 @@ def test_only_whole_objects_are_messages(spark):
         i: "unparseable" for i in range(3, len(texts))}
 
 
+# Made-up broken texts that a tolerant parser would take for an object.
+NEARLY = ["{'idJam':'a'}", '{idJam:1}', '{"idJam":1,}', '{"idJam":01}', '{"idJam":1/*x*/}', '{"idJam":NaN}', JAM + '],"x":[1',
+          JAM + '],"value":[{"a":1}', JAM + ",0]", JAM + ",0] more", JAM + '],"whole":true}', JAM + ',{"seal of the text":"1"}]',
+          JAM + ',{"a":"', JAM + ',"', "\ufeff" + JAM]
+
+
+def test_texts_that_only_look_whole_are_rejected(spark):
+    landed = messages(spark, [("jams", 0, i, at(), t) for i, t in enumerate(NEARLY)])
+    assert [r.offset for r in decode(landed, JAMS).where("parse_ok").collect()] == []
+    rows = captures(spark, [(i, 0, at(), "/api/georss", t) for i, t in enumerate(NEARLY)])
+    assert valid_payload(last_response(rows)).collect() == []
+    status = visit_status(rows.select("visit_id"), last_response(rows))
+    assert [r.status for r in status.select("status").distinct().collect()] == ["invalid_json"]
+
+
 def test_rejects_parse_each_message_once(spark):
     plan = rejects(decode_any(messages(spark, [("jams", 0, 0, at(), JAM)])))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
