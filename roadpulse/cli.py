@@ -13,12 +13,13 @@ With plain Python, `python -m roadpulse.cli ...` starts a local session from the
 from __future__ import annotations
 
 import argparse
+import json
 
 from roadpulse.feeds import FEEDS
 from roadpulse.operators.messages import replay
 from roadpulse.plans import analytics, captures, counts, history, learning, messages, recovery, streams
 from roadpulse.session import build_session
-from roadpulse.sources.sinks import kafka_replay
+from roadpulse.sources.sinks import external_store, kafka_replay
 from roadpulse.sources.tables import read_table
 from roadpulse.streaming.feedjob import FeedStreamJob
 from roadpulse.streaming.sources import kafka_messages, landed_messages
@@ -36,6 +37,11 @@ def batch_query(name: str):
     raise SystemExit(f"unknown query: {name}")
 
 
+def print_counters(topic: str, batch: int, counters: dict[str, int]) -> None:
+    """One JSON line for each micro-batch, for whoever watches the running jobs."""
+    print(json.dumps({"topic": topic, "batch": batch, **counters}), flush=True)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="roadpulse")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -54,8 +60,14 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--history", help="folder of tables holding the starting history table")
     s.add_argument("--trigger", default="1 minute", help="processing-time trigger interval")
     s.add_argument("--available", action="store_true", help="process what is available now, then stop")
-    s.add_argument("--offsets", default="earliest", help="where a new job starts: earliest, latest or offsets as JSON (Kafka)")
+    s.add_argument("--offsets", default="earliest",
+                   help="where a new job starts: earliest, latest, offsets as JSON (Kafka) or an ISO instant (files)")
     s.add_argument("--max-offsets", type=int, help="rate limit per micro-batch (Kafka)")
+    s.add_argument("--minutes", type=int, help="most broker minutes per micro-batch (files)")
+    s.add_argument("--delay", type=int, default=1, help="broker minutes that wait for files still to land (files)")
+    s.add_argument("--cassandra", help="host that also receives the histories")
+    s.add_argument("--elasticsearch", help="nodes that also receive raw documents and statistics")
+    s.add_argument("--keyspace", default="traffic", help="keyspace of the histories (Cassandra)")
 
     b = sub.add_parser("backfill", help="rebuild every output of a feed from the retained topic")
     b.add_argument("--feed", choices=sorted(FEEDS), required=True)
@@ -78,6 +90,8 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--upto", type=int, required=True, help="last micro-batch to fold; it must be committed")
 
     args = parser.parse_args(argv)
+    if args.command == "stream" and bool(args.cassandra) != bool(args.elasticsearch):
+        parser.error("--cassandra and --elasticsearch go together")
     spark = build_session()
 
     if args.command == "query":
@@ -87,18 +101,13 @@ def main(argv: list[str] | None = None) -> None:
         if args.kafka:
             source = kafka_messages(spark, args.kafka, ",".join(topics), args.offsets, args.max_offsets)
         else:
-            source = landed_messages(spark, args.landed)
+            delay = 0 if args.available else args.delay
+            source = landed_messages(spark, args.landed, args.offsets, args.minutes, delay)
         starting = {t: read_table(spark, args.history, streams.HISTORY_TABLES[t]) for t in topics} if args.history else {}
-        if args.feed == "both":
-            trigger = {"availableNow": True} if args.available else {"processingTime": args.trigger}
-            streams.run_traffic(spark, source, args.root, starting, trigger)
-            return
-        job = streams.feed_job(spark, FEEDS[args.feed], args.root, starting.get(args.feed))
-        if args.available:
-            job.run_available(source)
-        else:
-            job.start(source, trigger={"processingTime": args.trigger})
-            streams.run_until_any_stops(spark)
+        stores = {t: external_store(FEEDS[t], args.keyspace, args.cassandra, args.elasticsearch) for t in topics} \
+            if args.cassandra else {}
+        every = None if args.available else args.trigger
+        streams.run_traffic(spark, source, args.root, starting, every, topics, store=stores, report=print_counters)
     elif args.command == "publish":
         captures.publish_records(spark, args.tables, args.out, args.kafka)
     elif args.command == "replay":

@@ -134,10 +134,14 @@ def dedup_first_arrival(decoded: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def is_slow(max_speed: float = SLOW_SPEED_KMH) -> Column:
+    speed = F.col("speedkmh")
+    return (speed < F.lit(max_speed)) & ~F.isnan(speed)
+
+
 def slow(rows: DataFrame, max_speed: float = SLOW_SPEED_KMH) -> DataFrame:
     """Rows moving strictly slower than max_speed; null and NaN speeds are dropped."""
-    speed = F.col("speedkmh")
-    return rows.where((speed < F.lit(max_speed)) & ~F.isnan(speed))
+    return rows.where(is_slow(max_speed))
 
 
 def feed_rows(rows: DataFrame, feed: Feed) -> DataFrame:

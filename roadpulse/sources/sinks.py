@@ -80,19 +80,23 @@ def write_documents(rows: DataFrame, resource: str, nodes: str, id_column: str |
     w.mode("append").save()
 
 
-def external_store(feed: Feed, keyspace: str, host: str, nodes: str) -> Callable[[str, DataFrame], None]:
+def external_store(feed: Feed, keyspace: str, host: str, nodes: str, table: str | None = None, raw: str | None = None,
+                   stats: str | None = None) -> Callable[[str, DataFrame], None]:
     """Where a live job of `feed` sends its outputs: history to Cassandra, documents and statistics to Elasticsearch.
 
-    A document's id is a hash of its key columns, so a repeated write replaces it.
+    By default the table has the name of the topic, and the resources are `<topic>_raw` and `<topic>_stats_processed`.
+    A document's id is a hash of its key columns, so a repeated write replaces it; statistics are keyed by their
+    window and group, whether they count ids or areas.
     """
-    keys = {"raw": [feed.id_column, "timestamp"], "stats": ["window_start", *feed.count_keys]}
+    resources = {"raw": raw or f"{feed.topic}_raw", "stats": stats or f"{feed.topic}_stats_processed"}
 
     def store(output: str, rows: DataFrame) -> None:
         if output == "history":
-            write_keyed_table(rows, keyspace, f"{feed.kind}_history", host)
-        else:
-            key = F.to_json(F.struct(*keys[output]), {"ignoreNullFields": "false"})
-            write_documents(rows.withColumn("doc_id", F.sha2(key, 256)), f"{feed.topic}_{output}", nodes, "doc_id")
+            write_keyed_table(rows, keyspace, table or feed.topic, host)
+            return
+        keys = [feed.id_column, "timestamp"] if output == "raw" else [c for c in rows.columns if c not in ("count", "window_end")]
+        key = F.to_json(F.struct(*sorted(keys)), {"ignoreNullFields": "false"})
+        write_documents(rows.withColumn("doc_id", F.sha2(key, 256)), resources[output], nodes, "doc_id")
 
     return store
 

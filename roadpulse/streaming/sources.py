@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.feeds import CAPTURE_SCHEMA, TOPIC_MESSAGE_SCHEMA
+from roadpulse.sources.landed import LandedRows
 
 
 def kafka_messages(
@@ -29,23 +32,32 @@ def kafka_messages(
     )
 
 
-def landed_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                    glob: str | None = None) -> DataFrame:
-    """Topic messages dropped as Parquet files into `path`, oldest file first."""
-    reader = spark.readStream.schema(TOPIC_MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path)
-
-
-def landed_captures(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                    glob: str | None = None) -> DataFrame:
-    """Captured responses dropped as Parquet files into `path`, oldest file first."""
-    reader = spark.readStream.schema(CAPTURE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path)
+def _landed(spark: SparkSession, schema: T.StructType, path: str, time: str, start: str, minutes: int | None,
+            delay: int) -> DataFrame:
+    spark.dataSource.register(LandedRows)
+    options = {"path": path, "time": time, "start": start, "delay": delay, **({"minutes": minutes} if minutes else {})}
+    return spark.readStream.format(LandedRows.name()).schema(schema).options(**options).load()
+
+
+def landed_messages(spark: SparkSession, path: str, start: str = "earliest", minutes: int | None = None,
+                    delay: int = 0) -> DataFrame:
+    """Topic messages in the Parquet files at `path`, by broker minute.
+
+    A new stream starts at `start`: earliest, latest or the minute of an ISO instant. A micro-batch holds at most
+    `minutes` minutes, all there are by default. The newest `delay` minutes wait for files that are still to land.
+    """
+    return _landed(spark, TOPIC_MESSAGE_SCHEMA, path, "timestamp", start, minutes, delay)
+
+
+def landed_captures(spark: SparkSession, path: str, start: str = "earliest", minutes: int | None = None,
+                    delay: int = 0) -> DataFrame:
+    """Captured responses in the Parquet files at `path`, by capture minute; options as for messages."""
+    return _landed(spark, CAPTURE_SCHEMA, path, "captured_at", start, minutes, delay)
+
+
+def run_through(query: StreamingQuery) -> None:
+    """Let a query take in everything available, in as many micro-batches as its source makes of it, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from roadpulse.feeds import CAPTURE_SCHEMA, TRAFFIC_URL_PATTERN, VISIT_GAP_SECONDS
 from roadpulse.operators.captures import CAPTURE_COLUMNS
 from roadpulse.sources.batchlog import BatchLog
+from roadpulse.streaming.sources import run_through
 
 OPEN_SCHEMA = T.StructType(
     [
@@ -82,15 +83,11 @@ class LastResponseStream:
         self.open.write(spark.createDataFrame([], OPEN_SCHEMA), last + 1)
 
     def run_available(self, source: DataFrame) -> None:
-        query = (
+        run_through(
             source.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", os.path.join(self.root, "checkpoint"))
-            .trigger(availableNow=True)
             .start()
         )
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
 
     def read_emitted(self, spark: SparkSession) -> DataFrame:
         return self.emitted.read(spark).select(*CAPTURE_COLUMNS)

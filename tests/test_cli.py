@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
+from helpers import at
 from roadpulse import cli
 from roadpulse.cli import main
-from roadpulse.feeds import ALERTS
+from roadpulse.feeds import ALERTS, JAMS
+from roadpulse.operators import messages as M
 from roadpulse.plans import captures, messages
 from roadpulse.sources import sinks
 from roadpulse.sources.tables import topic_messages
@@ -42,3 +45,28 @@ def test_publish_and_replay_commands_reach_the_brokers(spark, monkeypatch):
     assert sent == {"broker:9092": published} and published
     main(["replay", "--kafka", "broker:9092", "--out", os.path.join(out, "replay")])
     assert spark.read.parquet(os.path.join(out, "replay")).count() == messages.topic_replay(spark, folder).count()
+
+
+def test_stream_command_starts_at_an_instant_and_feeds_both_stores(spark, monkeypatch, capsys):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    root, start = tempfile.mkdtemp(prefix="cli-stream-"), "2026-03-05T00:00:00Z"
+    sent = {}
+    # Stand-ins for the two stores, which tests don't have.
+    monkeypatch.setattr(sinks, "write_keyed_table", lambda rows, keyspace, table, host: sent.update({(host, keyspace, table): rows.count()}))
+    monkeypatch.setattr(sinks, "write_documents", lambda rows, resource, nodes, key: sent.update({(nodes, resource): rows.select(key).distinct().count()}))
+    main(["stream", "--feed", "jams", "--root", root, "--landed", os.path.join(folder, "topic_messages.parquet"), "--available",
+          "--offsets", start, "--cassandra", "c", "--elasticsearch", "e"])
+    raw = FeedStreamJob(JAMS, os.path.join(root, "jams")).read_raw(spark)
+    expected = M.dedup_first_arrival(M.decode(topic_messages(spark, folder).where(f"timestamp >= '{start}'"), JAMS), JAMS).count()
+    assert raw.count() == expected and sent.keys() == {("c", "traffic", "jams"), ("e", "jams_raw"), ("e", "jams_stats_processed")}
+    assert sent["e", "jams_raw"] == expected
+    told = json.loads(capsys.readouterr().out.splitlines()[-1])
+    assert told["topic"] == "jams" and told["messages"] >= expected
+
+
+def test_area_totals_reach_the_store(spark, monkeypatch):
+    rows = spark.createDataFrame([("A", None, 2, at(), at(5)), (None, "A", 1, at(), at(5))], JAMS.stats_schema(by_id=False))
+    ids = []
+    monkeypatch.setattr(sinks, "write_documents", lambda rows, resource, nodes, key: ids.extend(r[key] for r in rows.collect()))
+    sinks.external_store(JAMS, "k", "c", "e")("stats", rows)
+    assert len(set(ids)) == 2

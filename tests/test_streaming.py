@@ -6,13 +6,17 @@ import datetime as dt
 import json
 import os
 import tempfile
-import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-
-from roadpulse.feeds import JAMS
-from roadpulse.streaming.feedjob import FeedStreamJob
+import pytest
+from pyspark.sql import types as T
+
+from roadpulse.feeds import JAMS, TOPIC_MESSAGE_SCHEMA
+from roadpulse.plans.streams import cut_over, run_traffic
+from roadpulse.sources.batchlog import BatchLog
+from roadpulse.sources.landed import MinuteReader
+from roadpulse.streaming.feedjob import COUNTERS, FeedStreamJob
 from roadpulse.streaming.sources import landed_captures, landed_messages
 from roadpulse.streaming.visits import LastResponseStream
 
@@ -35,9 +39,8 @@ def _event(hm: str) -> dt.datetime:
 
 
 def _land(folder: str) -> None:
-    """One Parquet file per broker minute, modification times in broker order."""
+    """One Parquet file per broker minute; their names are not in broker order."""
     offset = 0
-    start = time.time() - 600
     for k, batch in enumerate(SCRIPT):
         rows = []
         for ident, hm in batch:
@@ -53,9 +56,7 @@ def _land(folder: str) -> None:
             "timestamp": pa.array(cols[3], pa.timestamp("us", tz="UTC")),
             "value": pa.array(cols[4], pa.binary()),
         })
-        path = os.path.join(folder, f"minute-{k:03d}.parquet")
-        pq.write_table(table, path)
-        os.utime(path, (start + k, start + k))
+        pq.write_table(table, os.path.join(folder, f"{9 - k}.parquet"))
 
 
 def _run(spark, per_trigger: int, job_cls=FeedStreamJob, **options):
@@ -65,7 +66,7 @@ def _run(spark, per_trigger: int, job_cls=FeedStreamJob, **options):
     _land(landed)
     job = job_cls(JAMS, os.path.join(root, "job"), area=True, **options)
     job.prepare(spark, None)
-    job.run_available(landed_messages(spark, landed, max_files_per_trigger=per_trigger))
+    job.run_available(landed_messages(spark, landed, minutes=per_trigger))
     return job, landed
 
 
@@ -105,7 +106,7 @@ def test_restart_from_checkpoint_repeats_nothing(spark):
     _land(landed)
     stopping = _StopAtTwo(JAMS, os.path.join(root, "job"), area=True)
     stopping.prepare(spark, None)
-    source = landed_messages(spark, landed, max_files_per_trigger=1)
+    source = landed_messages(spark, landed, minutes=1)
     try:
         stopping.run_available(source)
     except Exception as stopped:  # the stop is the point of the test
@@ -124,22 +125,19 @@ def test_visit_emitted_once_after_it_ends(spark):
     t0 = DAY.replace(tzinfo=None)
     batches = [
         [(1, 0, t0, url, '{"a":1}'), (1, 1, t0 + dt.timedelta(seconds=3), url, '{"a":2}')],
-        [(2, 0, t0 + dt.timedelta(seconds=20), url, "{}"), (1, 2, t0 + dt.timedelta(seconds=5), "tile", "x")],
-        [(3, 0, t0 + dt.timedelta(seconds=40), "tile", "x"),
-         (1, 3, t0 + dt.timedelta(seconds=41), url, '{"late":1}')],  # a straggler of a closed visit
+        [(2, 0, t0 + dt.timedelta(seconds=70), url, "{}"), (1, 2, t0 + dt.timedelta(seconds=60), "tile", "x")],
+        [(3, 0, t0 + dt.timedelta(seconds=120), "tile", "x"),
+         (1, 3, t0 + dt.timedelta(seconds=121), url, '{"late":1}')],  # a straggler of a closed visit
     ]
-    start = time.time() - 600
     schema = pa.schema([("visit_id", pa.int64()), ("seq", pa.int64()), ("captured_at", pa.timestamp("us", tz="UTC")),
                         ("url", pa.string()), ("body", pa.string())])
     for k, rows in enumerate(batches):
         cols = list(zip(*rows))
         table = pa.table([list(cols[0]), list(cols[1]), [t.replace(tzinfo=dt.timezone.utc) for t in cols[2]],
                           list(cols[3]), list(cols[4])], schema=schema)
-        path = os.path.join(landed, f"captures-{k}.parquet")
-        pq.write_table(table, path)
-        os.utime(path, (start + k, start + k))
+        pq.write_table(table, os.path.join(landed, f"{9 - k}.parquet"))
     stream = LastResponseStream(os.path.join(root, "job"))
-    stream.run_available(landed_captures(spark, landed, max_files_per_trigger=1))
+    stream.run_available(landed_captures(spark, landed, minutes=1))
     before_flush = sorted((r.visit_id, r.seq) for r in stream.read_emitted(spark).collect())
     assert before_flush == [(1, 1), (2, 0)]
     stream.flush(spark)
@@ -161,22 +159,73 @@ def test_backfill_rerun_leaves_outputs_unchanged(spark):
 
 
 def test_both_feed_jobs_fan_out_from_one_stream(spark):
-    from roadpulse.feeds import ALERTS
-    from roadpulse.plans.streams import start_feed_jobs
-
     root = tempfile.mkdtemp(prefix="fanout-")
-    landed = os.path.join(root, "landed")
-    os.makedirs(landed)
-    _land(landed)
-    queries = start_feed_jobs(spark, landed_messages(spark, landed, max_files_per_trigger=2),
-                              os.path.join(root, "jobs"), {}, trigger={"availableNow": True})
-    for q in queries:
-        q.awaitTermination()
-        assert q.exception() is None
-    jams = FeedStreamJob(JAMS, os.path.join(root, "jobs", "jams"))
-    alerts = FeedStreamJob(ALERTS, os.path.join(root, "jobs", "alerts"))
-    assert len(jams.read_raw(spark).collect()) == 10
-    assert alerts.read_raw(spark).collect() == []
+    _land(root)
+    jobs = run_traffic(spark, landed_messages(spark, root, minutes=2), os.path.join(root, "_jobs"), {})
+    assert len(jobs["jams"].read_raw(spark).collect()) == 10
+    assert jobs["alerts"].read_raw(spark).collect() == []
+
+
+def test_each_micro_batch_reports_its_counters(spark):
+    root = tempfile.mkdtemp(prefix="report-")
+    _land(root)
+    heard = []
+    source = landed_messages(spark, root, minutes=2)
+    run_traffic(spark, source, os.path.join(root, "_jobs"), {}, topics=["jams"], report=lambda *told: heard.append(told))
+    wanted = [("jams", 0, (5, 0, 0, 0, 1, 4)), ("jams", 1, (5, 0, 0, 3, 0, 2)), ("jams", 2, (1, 0, 0, 0, 0, 1))]
+    assert [(topic, batch, tuple(numbers[c] for c in COUNTERS)) for topic, batch, numbers in heard] == wanted
+
+
+def test_stream_starts_at_an_instant_or_at_the_end(spark):
+    root = tempfile.mkdtemp(prefix="start-")
+    _land(root)
+    found = {}
+    for start in ("earliest", "2024-01-01T02:03:30Z", "latest"):
+        job = FeedStreamJob(JAMS, tempfile.mkdtemp(prefix="start-job-"), outputs=["records"])
+        job.run_available(landed_messages(spark, root, start))
+        found[start] = sorted({r.idjam for r in job.read_raw(spark).collect()})
+    assert found == {"earliest": list("abcdefghi"), "2024-01-01T02:03:30Z": list("efghi"), "latest": []}
+
+
+def test_newest_minutes_wait_and_rows_landed_too_late_stop_the_reader():
+    root = tempfile.mkdtemp(prefix="delay-")
+    _land(root)
+    os.rename(os.path.join(root, "8.parquet"), os.path.join(root, "_8"))
+    schema = T.StructType([TOPIC_MESSAGE_SCHEMA["timestamp"]])
+    reader = MinuteReader({"path": root, "time": "timestamp", "minutes": "3", "delay": "1"}, schema)
+    first = reader.initialOffset()["minute"]
+    ends = []
+    for _ in range(3):
+        ends.append(reader.latestOffset()["minute"] - first)
+        reader.partitions({"minute": first}, {"minute": first + ends[-1]})
+    assert ends == [3, 4, 4]
+    os.rename(os.path.join(root, "_8"), os.path.join(root, "8.parquet"))
+    with pytest.raises(ValueError, match="landed after its minutes were served"):
+        reader.latestOffset()
+
+
+def test_cut_over_reads_each_message_once_and_survives_a_stop(spark, monkeypatch):
+    root, jobs = tempfile.mkdtemp(prefix="cut-"), tempfile.mkdtemp(prefix="cut-jobs-")
+    _land(root)
+    at = DAY + dt.timedelta(hours=2, minutes=3)
+    go = lambda: cut_over(spark, spark.read.parquet(root), landed_messages(spark, root, at.isoformat(), 1), jobs, {}, at)
+    write = BatchLog.write
+
+    def failing(self, rows, batch_id):
+        if self.path.endswith("jams/counts/progress") and not stops:
+            stops.append(batch_id)
+            raise RuntimeError("stopped on purpose")
+        write(self, rows, batch_id)
+
+    stops = []
+    monkeypatch.setattr(BatchLog, "write", failing)
+    with pytest.raises(RuntimeError, match="on purpose"):
+        go()
+    for _ in range(2):  # the second run finds nothing left to do
+        job = go()["jams"]
+        assert len(job.read_raw(spark).collect()) == 10
+        counts = {r.idjam: r["count"] for r in job.read_stats(spark).collect()}
+        assert counts == {"a": 2, "b": 1, "c": 1, "d": 1, "f": 1, "h": 1}
 
 
 def test_compaction_keeps_results_and_later_batches_still_apply(spark):
@@ -204,7 +253,7 @@ def test_resume_after_compaction(spark):
     _land(landed)
     stopping = _StopAtTwo(JAMS, os.path.join(root, "job"), area=True)
     stopping.prepare(spark, None)
-    source = landed_messages(spark, landed, max_files_per_trigger=1)
+    source = landed_messages(spark, landed, minutes=1)
     try:
         stopping.run_available(source)
     except Exception as stopped:  # the stop is the point of the test
