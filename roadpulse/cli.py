@@ -79,6 +79,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True, help="folder for the visits' status and, without --kafka, the messages")
     p.add_argument("--kafka", help="bootstrap servers to publish to")
+    p.add_argument("--missing", action="store_true", help="publish only records whose message is not in the landed topics")
 
     r = sub.add_parser("replay", help="write every message of both topics as text, for inspection")
     r.add_argument("--kafka", required=True, help="bootstrap servers")
@@ -86,7 +87,7 @@ def main(argv: list[str] | None = None) -> None:
 
     c = sub.add_parser("compact", help="fold the logs of a feed's job into snapshots that reads start from")
     c.add_argument("--feed", choices=sorted(FEEDS), required=True)
-    c.add_argument("--root", required=True, help="root folder of the job")
+    c.add_argument("--root", required=True, help="folder of the job: <root of the stream>/<feed>")
     c.add_argument("--upto", type=int, required=True, help="last micro-batch to fold; it must be committed")
 
     args = parser.parse_args(argv)
@@ -109,7 +110,8 @@ def main(argv: list[str] | None = None) -> None:
         every = None if args.available else args.trigger
         streams.run_traffic(spark, source, args.root, starting, every, topics, store=stores, report=print_counters)
     elif args.command == "publish":
-        captures.publish_records(spark, args.tables, args.out, args.kafka)
+        publish = recovery.publish_missing if args.missing else captures.publish_records
+        publish(spark, args.tables, args.out, args.kafka)
     elif args.command == "replay":
         replay(kafka_replay(spark, args.kafka)).write.mode("overwrite").parquet(args.out)
     elif args.command == "compact":

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.feeds import ALERTS, JAMS, TRAFFIC_URL_PATTERN, Feed
+from roadpulse.feeds import ALERTS, JAMS, SLOW_SPEED_KMH, TRAFFIC_URL_PATTERN, Feed
 from roadpulse.functions.jsonvalues import parse_fields, whole_variant
 from roadpulse.functions.text import unicode_trim
 from roadpulse.functions.timefmt import truncate_millis
@@ -112,17 +112,21 @@ def object_elements(payload: Column, member: str) -> Column:
     return F.transform(_objects(payload, member), lambda e: F.to_json(e))
 
 
+def is_number(value: Column) -> Column:
+    kind = F.schema_of_variant(value)
+    return ~kind.isin("STRING", "BOOLEAN", "VOID") & ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY")
+
+
 def payload_falsy(payload: Column, body: Column) -> Column:
     """True when the body is not valid JSON or is a falsy JSON value: null, false, 0 or ""."""
     kind = F.schema_of_variant(payload)
-    number = ~kind.isin("STRING", "BOOLEAN", "VOID") & ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY")
     return (
         body.isNull()
         | payload.isNull()
         | F.coalesce(F.is_variant_null(payload), F.lit(False))
         | ((kind == "BOOLEAN") & ~F.try_variant_get(payload, "$", "boolean"))
         | ((kind == "STRING") & (F.try_variant_get(payload, "$", "string") == ""))
-        | (number & (F.try_variant_get(payload, "$", "double") == 0))
+        | (is_number(payload) & (F.try_variant_get(payload, "$", "double") == 0))
     )
 
 
@@ -278,3 +282,34 @@ def field_census(matching_rows: DataFrame) -> DataFrame:
     return per_response.groupBy("kind", "field").agg(
         F.sum("n").alias("elements"), F.count(F.lit(1)).alias("responses")
     )
+
+
+def _cell(point: Column, axis: str, per_degree: int) -> Column:
+    """The grid cell of a coordinate, from the decimal number as written; null if it isn't a number."""
+    value = F.try_variant_get(point, f"$.{axis}", "variant")
+    return F.when(is_number(value), F.floor(F.try_variant_get(value, "$", "decimal(30,18)") * F.lit(per_degree))).cast("bigint")
+
+
+def heatmap(last: DataFrame, per_degree: int = 100) -> DataFrame:
+    """Distinct jams, slow jams and alerts per grid cell of 1 / `per_degree` degrees.
+
+    A jam lies in each cell that holds a point of its line, an alert in that of its location. An id that many captures
+    repeat in a cell shrinks to one row before it is counted.
+    """
+    p, e = F.col("payload"), F.col("element")
+    kinds = F.array(*[
+        F.struct(F.lit(feed.kind).alias("kind"), _objects(p, feed.payload_array).alias("elements")) for feed in (JAMS, ALERTS)])
+    fields = parse_fields(F.to_json(e), T.StructType([T.StructField("id", T.StringType()), T.StructField("speedKMH", T.DoubleType())]))
+    points = F.when(F.col("kind") == JAMS.kind, member_array(e, "line")).otherwise(F.array(F.try_variant_get(e, "$.location", "variant")))
+    cells = F.transform(points, lambda q: F.struct(
+        _cell(q, "x", per_degree).alias("cell_x"), _cell(q, "y", per_degree).alias("cell_y")))
+    placed = (
+        object_payloads(last).select(F.explode(kinds).alias("k")).select("k.kind", F.explode("k.elements").alias("element"))
+        .select("kind", fields.alias("f"), F.explode(cells).alias("c"))
+        .where(F.col("f.id").isNotNull() & F.col("c.cell_x").isNotNull() & F.col("c.cell_y").isNotNull())
+    )
+    slow = F.coalesce(F.col("f.speedKMH") < SLOW_SPEED_KMH, F.lit(False))
+    each = placed.groupBy("c.cell_x", "c.cell_y", "kind", F.col("f.id").alias("id")).agg(F.max(slow).alias("slow"))
+    jam = F.col("kind") == JAMS.kind
+    return each.groupBy("cell_x", "cell_y").agg(
+        F.count_if(jam).alias("jams"), F.count_if(jam & F.col("slow")).alias("slow_jams"), F.count_if(~jam).alias("alerts"))

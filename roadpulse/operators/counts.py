@@ -126,6 +126,29 @@ def daily_alerts_by_type(alerts: DataFrame) -> DataFrame:
     )
 
 
+AREAS = {"street": ["country", "commune", "streetname"], "commune": ["country", "commune"], "country": ["country"], "all": []}
+
+
+def daily_report(slow_rows: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Slow observations, slow jams and alerts per UTC day and area, with subtotals up to the whole feed.
+
+    Columns finer than a row's `level` are null. Rows shrink to one for each id and area before the subtotals repeat
+    them, and an area's ids are counted in a second step, so no area is gathered in one task.
+    """
+    areas = AREAS["street"]
+    rows = slow_rows.select(utc_day("timestamp").alias("day"), *areas, F.lit("jam").alias("kind"), F.col("idjam").alias("id")).unionByName(
+        alerts.select(utc_day("timestamp").alias("day"), *areas, F.lit("alert").alias("kind"), F.col("idalert").alias("id")))
+    each = rows.groupBy("day", *areas, "kind", "id").agg(F.count("*").alias("n"))
+    levels = [["day", *own, "kind", "id"] for own in AREAS.values()]
+    per_id = each.groupingSets(levels, "day", *areas, "kind", "id").agg(
+        F.sum("n").alias("n"), (F.grouping("country") + F.grouping("commune") + F.grouping("streetname")).alias("coarser"))
+    level = F.element_at(F.array(*map(F.lit, AREAS)), F.col("coarser") + 1)
+    jam = F.col("kind") == "jam"
+    return per_id.groupBy("day", level.alias("level"), *areas).agg(
+        F.sum(F.when(jam, F.col("n")).otherwise(0)).alias("slow_observations"), F.count_if(jam).alias("slow_jams"),
+        F.count_if(~jam).alias("alerts"))
+
+
 def is_slow(max_speed: float = SLOW_SPEED_KMH):
     speed = F.col("speedkmh")
     return F.coalesce((speed < F.lit(max_speed)) & ~F.isnan(speed), F.lit(False))

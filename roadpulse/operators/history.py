@@ -1,10 +1,10 @@
-"""Keyed history: one current row per id, upserts, change reports and document compaction."""
+"""Keyed history: one current row per id, versions, change reports and document compaction."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.feeds import Feed
@@ -19,11 +19,15 @@ def current_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     return latest_per_key(rows, [feed.id_column], feed.columns, order=ARRIVAL)
 
 
-def upsert(existing: DataFrame, load: DataFrame, feed: Feed) -> DataFrame:
-    """The table after replacing or inserting every id of `load` (one row per id) whole."""
-    key = feed.id_column
-    kept = existing.join(load.select(key), on=key, how="left_anti")
-    return kept.select(*feed.columns).unionByName(load.select(*feed.columns))
+def versions(writes: DataFrame, feed: Feed) -> DataFrame:
+    """Each logged write as a version of its row: valid from its own batch until the next one that wrote the id.
+
+    A write that was appended twice is one version. Null in `valid_to` marks the current version.
+    """
+    key, others = feed.id_column, [c for c in feed.columns if c != feed.id_column]
+    once = latest_per_key(writes, [key, "batch_id"], [key, "batch_id", *others])
+    following = F.lead("batch_id").over(Window.partitionBy(key).orderBy("batch_id"))
+    return once.select(key, F.col("batch_id").alias("valid_from"), following.alias("valid_to"), *others)
 
 
 def changes(before: DataFrame, load: DataFrame, feed: Feed) -> DataFrame:

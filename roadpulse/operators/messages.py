@@ -174,8 +174,9 @@ def decode_either_name(messages: DataFrame, feed: Feed) -> DataFrame:
     ])
     parsed = (
         messages.where(F.col("topic") == feed.topic)
-        .select(*MESSAGE_KEY, sealed_object(text, feed.message_schema).alias("m"), sealed_object(text, payload).alias("p"))
-        .select(*MESSAGE_KEY, whole_object("m").alias("m"), whole_object("p").alias("p"))
+        .select(*MESSAGE_KEY, F.col("timestamp").alias("broker_time"), sealed_object(text, feed.message_schema).alias("m"),
+                sealed_object(text, payload).alias("p"))
+        .select(*MESSAGE_KEY, "broker_time", whole_object("m").alias("m"), whole_object("p").alias("p"))
     )
     millis = F.col("p.timestamp")
     instant = F.when(
@@ -188,7 +189,7 @@ def decode_either_name(messages: DataFrame, feed: Feed) -> DataFrame:
         for f in feed.fields
     ]
     return parsed.select(
-        *MESSAGE_KEY, F.col("m").isNotNull().alias("parse_ok"), *[c.alias(f.stored) for c, f in zip(fields, feed.fields)])
+        *MESSAGE_KEY, "broker_time", F.col("m").isNotNull().alias("parse_ok"), *[c.alias(f.stored) for c, f in zip(fields, feed.fields)])
 
 
 def replay(messages: DataFrame) -> DataFrame:

@@ -111,6 +111,11 @@ def capture_publish_job(spark: SparkSession, folder: str) -> DataFrame:
     return publish_records(spark, folder, run_dir(spark, "capture_publish"))
 
 
+def congestion_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Where captured jams and alerts lie, on a grid of hundredths of a degree."""
+    return CP.heatmap(captures_last_response(spark, folder))
+
+
 _MATCHING = "SELECT * FROM captures WHERE contains(url, '/api/georss')"
 _LAST = f"""
 SELECT visit_id, seq, captured_at, url, body FROM (
@@ -246,3 +251,29 @@ GROUP BY v.target_url, v.visits
 
 JAM_RECORDS_SQL = _extract_sql(JAMS)
 ALERT_RECORDS_SQL = _extract_sql(ALERTS)
+
+
+def _points_sql(kind: str, member: str, points: str) -> str:
+    """Points of the elements of a payload's member, with the element's id and speed."""
+    return f"""
+    SELECT '{kind}' AS kind, json_extract_string(e, '$.id') AS id,
+           CASE WHEN json_type(e, '$.speedKMH') IN {_NUM} THEN CAST(json_extract(e, '$.speedKMH') AS DOUBLE) END AS speed,
+           unnest({points}) AS p
+    FROM (SELECT unnest(json_extract(body, '$.{member}[*]')) AS e FROM ({_LAST_OBJECTS}) o
+          WHERE json_type(body, '$.{member}') = 'ARRAY') x
+    WHERE json_type(e) = 'OBJECT'
+    """
+
+
+CONGESTION_HEATMAP_SQL = f"""
+WITH points AS (
+  {_points_sql("jam", "jams", "CASE WHEN json_type(e, '$.line') = 'ARRAY' THEN json_extract(e, '$.line[*]') END")}
+  UNION ALL {_points_sql("alert", "alerts", "[json_extract(e, '$.location')]")}),
+cells AS (
+  SELECT kind, id, speed, CAST(floor(CAST(json_extract(p, '$.x') AS DECIMAL(30, 18)) * 100) AS BIGINT) AS cell_x,
+         CAST(floor(CAST(json_extract(p, '$.y') AS DECIMAL(30, 18)) * 100) AS BIGINT) AS cell_y
+  FROM points WHERE id IS NOT NULL AND json_type(p, '$.x') IN {_NUM} AND json_type(p, '$.y') IN {_NUM})
+SELECT cell_x, cell_y, count(DISTINCT id) FILTER (kind = 'jam') AS jams,
+       count(DISTINCT id) FILTER (kind = 'jam' AND speed < 20) AS slow_jams, count(DISTINCT id) FILTER (kind = 'alert') AS alerts
+FROM cells GROUP BY cell_x, cell_y
+"""

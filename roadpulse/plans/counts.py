@@ -61,6 +61,11 @@ def congestion_vs_usual(spark: SparkSession, folder: str) -> DataFrame:
     return C.compared_with_usual(slow_jams(spark, folder))
 
 
+def daily_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily slow jams and alerts per street, with subtotals per commune, country and overall."""
+    return C.daily_report(slow_jams(spark, folder), deduped(spark, folder, ALERTS))
+
+
 def _counts_sql(src: str, keys: list[str], seconds: int = 300) -> str:
     k = ", ".join(keys)
     return f"""
@@ -128,3 +133,15 @@ SELECT to_timestamp(h * 3600) AS window_start, to_timestamp(h * 3600 + 3600) AS
        n AS observations, usual, n / nullif(usual, 0) AS ratio
 FROM compared
 """
+
+DAILY_TRAFFIC_REPORT_SQL = f"""
+WITH seen AS (
+  SELECT {Q.utc_day_sql('"timestamp"')} AS day, country, commune, streetname, idjam, NULL AS idalert FROM ({Q.slow_sql(JAMS)}) j
+  UNION ALL
+  SELECT {Q.utc_day_sql('"timestamp"')}, country, commune, streetname, NULL, idalert FROM ({Q.dedup_sql(ALERTS)}) a)
+SELECT day, CASE GROUPING(country, commune, streetname) WHEN 0 THEN 'street' WHEN 1 THEN 'commune' WHEN 3 THEN 'country' ELSE 'all' END AS level,
+       country, commune, streetname, count(idjam) AS slow_observations, count(DISTINCT idjam) AS slow_jams,
+       count(DISTINCT idalert) AS alerts
+FROM seen
+GROUP BY GROUPING SETS ((day, country, commune, streetname), (day, country, commune), (day, country), (day))
+"""

@@ -15,6 +15,7 @@ from roadpulse.plans import oracle_sql as Q
 from roadpulse.plans.messages import deduped, slow_jams
 from roadpulse.session import run_dir
 from roadpulse.sources.batchlog import BatchLog, first_per_key, latest_per_key
+from roadpulse.sources.historytable import HistoryTable
 from roadpulse.sources.tables import read_table
 
 HISTORY_TABLES = {JAMS.topic: "jam_history", ALERTS.topic: "alert_history"}
@@ -65,16 +66,17 @@ def alert_history_current(spark: SparkSession, folder: str) -> DataFrame:
     return history_load(spark, folder, ALERTS)
 
 
-def merge_into_history(spark: SparkSession, folder: str, feed: Feed, path: str, batch_id: int = 0) -> DataFrame:
-    """Create the history table at `path` from the stored table if absent, upsert this load, read back."""
-    log = history_log(path, feed)
-    log.create_if_absent(spark, read_table(spark, folder, HISTORY_TABLES[feed.topic]))
-    log.write(history_load(spark, folder, feed), batch_id)
-    return read_history(spark, log, feed)
+def merge_into_history(table: HistoryTable, stored: DataFrame, load: DataFrame, batch_id: int = 0) -> DataFrame:
+    """Fill a new history table from the stored one, upsert this load, and read the table back."""
+    table.start_with(stored)
+    table.write(load, batch_id)
+    return table.current()
 
 
 def _merge(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    return merge_into_history(spark, folder, feed, os.path.join(run_dir(spark, f"{feed.kind}_history"), "table"))
+    path = run_dir(spark, f"{feed.kind}_history")
+    table = HistoryTable(spark, f"{feed.kind}_history_{os.path.basename(path)}", path, feed.stored_schema, feed.id_column)
+    return merge_into_history(table, read_table(spark, folder, HISTORY_TABLES[feed.topic]), history_load(spark, folder, feed))
 
 
 def jam_history_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,6 +104,11 @@ def history_changes(spark: SparkSession, folder: str) -> DataFrame:
     return H.changes(read_table(spark, folder, "jam_history"), history_load(spark, folder, JAMS), JAMS)
 
 
+def history_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every row of the jam history, to read or restore the table as of any batch."""
+    return H.versions(read_table(spark, folder, "jam_history_log"), JAMS)
+
+
 def write_documents(spark: SparkSession, folder: str, feed: Feed, path: str, batch_id: int = 0) -> DataFrame:
     log = document_log(path, feed)
     log.write(deduped(spark, folder, feed), batch_id)
@@ -199,3 +206,9 @@ HISTORY_COMPACTION_SQL = f"""
 SELECT DISTINCT {Q.columns_sql(JAMS)} FROM jam_history_log w
 WHERE batch_id = (SELECT max(batch_id) FROM jam_history_log m WHERE m.idjam = w.idjam)
 """
+
+HISTORY_VERSIONS_SQL = f"""
+SELECT idjam, batch_id AS valid_from, lead(batch_id) OVER (PARTITION BY idjam ORDER BY batch_id) AS valid_to,
+       {", ".join(f'"{c}"' for c in JAMS.columns if c != "idjam")}
+FROM (SELECT DISTINCT * FROM jam_history_log) w
+"""

@@ -14,18 +14,19 @@ CASES = [
                 "jams_slow", "topic_replay"]),
     (counts, ["jams_window_counts", "alerts_window_counts", "jams_area_counts", "alerts_area_counts",
               "jams_surrogate_counts", "alerts_surrogate_counts", "commune_hourly_slow_jams",
-              "jam_sliding_counts", "country_daily_alerts_by_type", "congestion_vs_usual"]),
+              "jam_sliding_counts", "country_daily_alerts_by_type", "congestion_vs_usual", "daily_traffic_report"]),
     (captures, ["captures_matching", "captures_last_response", "captures_valid_payload", "jams_extract",
                 "alerts_extract", "capture_publish_job", "visit_status", "visit_yield_by_city", "payload_field_census",
-                "target_visit_coverage", "target_unique_yield"]),
+                "target_visit_coverage", "target_unique_yield", "congestion_heatmap"]),
     (history, ["jam_history_current", "alert_history_current", "jam_history_merge", "alert_history_merge",
                "jam_history_scan", "alert_history_scan", "history_changes", "jams_raw_documents",
-               "alerts_raw_documents", "stats_docs_compact", "history_compaction"]),
+               "alerts_raw_documents", "stats_docs_compact", "history_compaction", "history_versions"]),
     (analytics, ["jam_lifetimes", "alert_lifetimes", "jam_sessions", "alert_sessions", "street_slow_share",
                  "jams_alerts_same_street", "jam_preceding_alert", "distinct_jams_exact", "heavy_hitter_jams",
                  "commune_name_variants", "duplicate_delivery_report", "offset_gap_report",
                  "message_quality_report", "late_row_audit"]),
-    (recovery, ["capture_backfill_job", "quarantine_replay", "stats_late_correction"]),
+    (recovery, ["capture_backfill_job", "quarantine_replay", "stats_late_correction", "quarantine_reingest_job",
+                "publish_repair_job"]),
     (streams, ["jam_batch_backfill"]),
 ]
 PARAMS = [pytest.param(mod, name, id=name) for mod, names in CASES for name in names]
