@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.common import land, row_key, small_if_proven, table, without_rows
+from roadpulse.llm.common import land, row_key, small_if_proven, table, without_rows, wrapped
 from roadpulse.llm.shingles import mix, set_key, shingle_sets
 
 PERCENT = 75
@@ -169,8 +169,9 @@ def _possible(n: Column, at: Column, m: Column, to: Column) -> Column:
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
-    """Set size and component of every document: doc_id, n_shingles, component_id, row.
+    """Set size and component of every document: doc_id, n_shingles, component_id, row, group.
 
+    `group` is the component's own key, null for documents without words.
     `component_id` is the least doc_id reachable over links. Documents without words are linked with nothing.
     Repeated rows are linked with each other; a document without an id is linked, but names no component
     unless its component has no other id. Hashes have 64 bits.
@@ -237,21 +238,27 @@ def link_documents(docs: DataFrame) -> DataFrame:
     placed = land(placed.select("row", "doc_id", "n", "group"), "jaccard")
     least = placed.where("group is not null").groupBy(F.col("group").alias("g")).agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, F.col("group") == F.col("g"), "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "row")
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "row", "group")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document of the corpus."""
-    return link_documents(table(spark, folder, "documents")).drop("row")
+    return link_documents(table(spark, folder, "documents")).drop("row", "group")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each component, the one with the least id; all columns stay.
 
-    Documents without words are copies of nothing and all stay. Rows that repeat id and text stay together.
+    Documents without words are copies of nothing and all stay. Of rows that repeat both id and text one stays.
     """
-    found = link_documents(docs).where("n_shingles > 0")
-    keep = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("kept")
-    first = found.groupBy(F.coalesce("component_id", "row").alias("c")).agg(keep).select("kept.row")
-    gone = land(found.select("row").distinct().join(first, "row", "left_anti"), "jaccard")
-    return without_rows(docs, gone)
+    found = link_documents(docs).where("group is not null")
+    rows = land(found.groupBy("group", "row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times")), "jaccard")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "times")
+    kept = land(rows.groupBy("group").agg(F.min(order).alias("kept")).select("kept.row", "kept.times"), "jaccard")
+    single = without_rows(docs, land(rows.select("row").join(kept, "row", "left_anti"), "jaccard"))
+    repeated = land(kept.where("times > 1").select("row"), "jaccard")
+    if repeated.isEmpty():
+        return single
+    repeated = small_if_proven(repeated)
+    once = wrapped(single).join(repeated, "row", "left_semi").groupBy("row").agg(F.min_by("doc", F.xxhash64("doc")).alias("doc"))
+    return wrapped(single).join(repeated, "row", "left_anti").select("doc.*").unionByName(once.select("doc.*"))

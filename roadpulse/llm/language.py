@@ -104,7 +104,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """Learn from `text` and `lang` of the given rows; at most about `sample` texts a language are fitted.
+    """Learn from `text` and `lang` of the given rows; at most about `sample` different texts a language are fitted.
 
     Rows without lang are left out. Without any labelled text the model knows no language.
     """
@@ -116,7 +116,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     idf = np.log((1 + df[0]) / (1 + df)) * SCALE
     sizes = land(rows.groupBy(F.col("lang").alias("of")).count(), "language")
     chance = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < F.lit(1_000_000.0) * sample / F.col("count")
-    picked = rows.join(small_if_proven(sizes), F.col("lang") == F.col("of")).where(chance).select("text", "lang")
+    picked = rows.join(small_if_proven(sizes), F.col("lang") == F.col("of")).where(chance).select("text", "lang").distinct()
     found = picked.mapInArrow(_counts, "lang string, features array<int>, shares array<float>").toArrow()
     names = found["lang"].to_pylist()
     languages = sorted(set(names))

@@ -13,7 +13,7 @@ the data, however large a source is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -111,18 +111,23 @@ def round_copies(units: DataFrame, seed: int = 17) -> DataFrame:
     return out
 
 
+def identity(doc_id: str, text: str) -> Column:
+    """The id of a document, or a hash of its text if it has none."""
+    return F.coalesce(F.col(doc_id).cast("bigint"), F.xxhash64(text))
+
+
 def mix(
     docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1, 2), seed: int = 17
 ) -> DataFrame:
-    """How often the mix takes each document: doc_id, source, size, source_size, target, copies, taken.
+    """How often the mix takes each document: doc_id, id, source, size, source_size, target, copies, taken.
 
     `size` counts words; a null or blank text has none and is taken `copies` times for nothing. A null
-    source is a source of its own. Repeated rows of one id and size share one decision. An empty
-    table gives an empty result. Reruns agree: every draw is a hash of the ids that meet.
+    source is a source of its own. Repeated rows of one id and size share one decision; where ids are null, the text
+    takes their place. An empty table gives an empty result. Reruns agree: every draw is a hash of the ids that meet.
     """
     sized = land(docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        F.size(words(F.col("text"))).cast("bigint").alias("size"),
+        F.size(words(F.col("text"))).cast("bigint").alias("size"), identity("doc_id", "text").alias("id"),
     ), "mixing")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = land(source_targets(totals, share, weights), "mixing")
@@ -132,19 +137,19 @@ def mix(
     part = F.col("ratio") - F.floor("ratio")
     units = (
         shared.where((F.col("size") > 0) & (part > 1e-9) & (part < 1 - 1e-9))
-        .select("source", F.col("doc_id").alias("id"), "size", part.alias("p")).distinct()
+        .select("source", "id", "size", part.alias("p")).distinct()
     )
     extra = round_copies(units, seed).select(
         F.col("source").alias("s_"), F.col("size").alias("n_"), F.col("id").alias("i_"), F.lit(1).alias("more"))
     match = (
         F.col("source").eqNullSafe(F.col("s_")) & (F.col("size") == F.col("n_"))
-        & F.col("doc_id").eqNullSafe(F.col("i_"))
+        & (F.col("id") == F.col("i_"))
     )
     whole = F.floor(F.col("ratio") + 1e-9)
     copies = (whole + F.coalesce("more", F.lit(0))).cast("bigint")
     return (
         shared.join(extra, match, "left").withColumn("copies", copies)
-        .select("doc_id", "source", "size", "source_size", "target", "copies",
+        .select("doc_id", "id", "source", "size", "source_size", "target", "copies",
                 (F.col("copies") * F.col("size")).alias("taken"))
     )
 
@@ -159,9 +164,9 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_corpus(docs: DataFrame, **options) -> DataFrame:
     """The documents that the mix takes, each once, with the number of `copies` to train on."""
     size = F.size(words(F.col("doc.text"))).cast("bigint")
-    taken = mix(docs, **options).where("copies > 0").select("doc_id", "source", "size", "copies").distinct()
+    taken = mix(docs, **options).where("copies > 0").select("id", "source", "size", "copies").distinct()
     same = (
-        F.col("doc.doc_id").cast("bigint").eqNullSafe(F.col("doc_id")) & (size == F.col("size"))
+        (identity("doc.doc_id", "doc.text") == F.col("id")) & (size == F.col("size"))
         & F.col("doc.source").cast("string").eqNullSafe(F.col("source"))
     )
     return wrapped(docs.drop("copies")).join(taken, same).select("doc.*", "copies")

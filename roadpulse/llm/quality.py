@@ -61,18 +61,22 @@ def measures(docs: DataFrame) -> DataFrame:
 def host_verdicts(judged: DataFrame, max_rate: float = 0.5) -> DataFrame:
     """Per host: documents, failures, shrunk failure rate and whether the host passes.
 
-    The beta prior has the mean and variance of the hosts' own rates; if these don't vary, or there is
-    one host, the prior counts as `documents per host` observations of the mean.
+    Small hosts differ by chance alone. So the beta prior has the corpus's own rate as its mean, and its strength comes
+    from how much more the hosts' rates spread than chance explains (moments weighted by documents). If they don't
+    spread more, no host is told apart from the corpus.
     """
     hosts = judged.groupBy("host").agg(
         F.count("*").alias("docs"), F.sum(F.col("base_failed").cast("int")).alias("failures"))
-    rates = hosts.agg(
-        (F.sum("failures") / F.sum("docs")).alias("m"), F.var_samp(F.col("failures") / F.col("docs")).alias("v"),
-        F.avg("docs").alias("each"))
-    strength = F.when(
-        (F.col("v") > 0) & (F.col("v") < F.col("m") * (1 - F.col("m"))), F.col("m") * (1 - F.col("m")) / F.col("v") - 1
-    ).otherwise(F.col("each"))
-    rate = (F.col("failures") + F.col("m") * strength) / (F.col("docs") + strength)
+    sums = hosts.agg(
+        F.sum("docs").alias("n"), F.sum("failures").alias("f"), F.count("*").alias("k"),
+        F.sum(F.col("docs") * F.col("docs")).alias("n2"), F.sum(F.col("failures") * F.col("failures") / F.col("docs")).alias("f2"))
+    m = F.col("f") / F.col("n")
+    spread = F.try_divide(F.col("f2") - F.col("n") * m * m, m * (1 - m)) - (F.col("k") - 1)
+    alike = F.try_divide(spread, F.col("n") - F.col("n2") / F.col("n") - (F.col("k") - 1))  # correlation within a host
+    strength = F.when(alike > 0, F.greatest(1 / alike - 1, F.lit(0.0)))
+    rates = sums.select(m.alias("m"), strength.alias("strength"))
+    shrunk = (F.col("failures") + F.col("m") * F.col("strength")) / (F.col("docs") + F.col("strength"))
+    rate = F.coalesce(shrunk, F.col("m"))
     # `rates` is a single row.
     return hosts.join(F.broadcast(rates)).select(
         "host", "docs", "failures", rate.alias("host_rate"), (rate <= max_rate).alias("host_passes"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 from zlib import crc32
 
@@ -39,8 +40,10 @@ STANDS_FOR = {
 BETWEEN = " .-_*~"
 DISGUISE_COST, DROP_COST = 1.0, 0.5
 
-_EDGES = re.compile(r"^[^\w@$!|+(€]+|[^\w]+$")
-_SUSPECT = re.compile(r"[^\W\d_].*[^\W\d_]|[^\W\d_].*[\d@$!]|[\d@$!].*[^\W\d_]")
+_BEFORE = re.compile(r"[^\w@$!|+(€]*")
+_AFTER = re.compile(r"\W*")
+_LETTER = re.compile(r"[^\W\d_]")
+_READABLE = re.compile(r"[^\W_]|[@$!]")
 _PLAIN = re.compile(r"[^\W\d_]+")
 _REPEATED = re.compile(r"(.)\1\1")
 _SIGNS = "".join(c for c in STANDS_FOR if not c.isalnum())
@@ -97,37 +100,51 @@ def restore(disguised: str, chars: np.ndarray) -> str:
 
     A space is a gap within a word or the end of one, so letters with spaces between them may give several words.
     """
-    best = {(0, 0, ""): (0.0, "")}  # two symbols and the last letter -> cost, word
+    # Two symbols and the last letter -> cost and word. A word is a pair of the word before and its last letter, so that
+    # each step takes the same time however long the word is.
+    best: dict[tuple, tuple[float, tuple | None]] = {(0, 0, ""): (0.0, None)}
     for c in disguised:
         choices = [(c, 0.0)] if c.isalpha() else []
         choices += [(x, DISGUISE_COST) for x in STANDS_FOR.get(c, "")]
-        after: dict[tuple, tuple[float, str]] = {}
+        after: dict[tuple, tuple[float, tuple | None]] = {}
 
-        def offer(state: tuple, cost: float, word: str) -> None:
+        def offer(state: tuple, cost: float, word: tuple | None) -> None:
             if state not in after or cost < after[state][0]:
                 after[state] = cost, word
 
         for (a, b, last), (cost, word) in best.items():
             for letter, more in choices:
                 s = symbol(letter)
-                offer((b, s, letter), cost + more - float(chars[a, b, s]), word + letter)
+                offer((b, s, letter), cost + more - float(chars[a, b, s]), (word, letter))
                 if letter == last:  # a stretched letter
                     offer((a, b, last), cost + more + DROP_COST, word)
             if c in BETWEEN or not choices:
                 offer((a, b, last), cost + DROP_COST, word)
             if c == " " and last != " ":
-                offer((b, 0, " "), cost - float(chars[a, b, 0]), word + " ")
+                offer((b, 0, " "), cost - float(chars[a, b, 0]), (word, " "))
         best = after
-    return min((cost - float(chars[a, b, 0]), word) for (a, b, _), (cost, word) in best.items())[1]
+    _, (_, word) = min(best.items(), key=lambda x: (x[1][0] - float(chars[x[0][0], x[0][1], 0]), x[0]))
+    letters = []
+    while word:
+        word, letter = word
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
+def is_suspect(token: str) -> bool:
+    """Whether a letter stands with another letter, or with a character that can stand for one."""
+    return bool(_LETTER.search(token)) and next(islice(_READABLE.finditer(token), 1, None), None) is not None
 
 
 def readings(token: str, chars: np.ndarray) -> tuple[str, ...]:
     """The words that a token between spaces may hold: as written, and restored if it looks disguised."""
-    token = _EDGES.sub("", token.lower())
+    token = token.lower()
+    token = token[_BEFORE.match(token).end() :]
+    token = token[: len(token) - _AFTER.match(token[::-1]).end()]
     plain = _PLAIN.findall(token)
     if len(plain) == 1 and plain[0] == token and not _REPEATED.search(token):
         return (token,)
-    if not _SUSPECT.search(token):
+    if not is_suspect(token):
         return tuple(plain)
     return tuple(dict.fromkeys([*plain, restore(token, chars)]))
 

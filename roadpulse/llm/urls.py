@@ -46,34 +46,40 @@ def link_edges(pages: DataFrame) -> DataFrame:
         "src", "dst").agg(F.count("*").cast("double").alias("weight"))
 
 
-def personalised_rank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 20) -> DataFrame:
-    """PageRank that restarts at `seeds` (host): host, rank. Ends of links keep nothing.
-
-    Every seed brings in `1 - damping` per round, so what a host gets from a seed doesn't depend on how many others there are.
+def personalised_rank(edges: DataFrame, seeds: DataFrame, backwards: bool = False, damping: float = 0.85,
+                      rounds: int = 20) -> DataFrame:
+    """PageRank that restarts at `seeds` (host): host, rank, gained (without what the host itself brings in as a seed).
+
+    Every seed brings in `1 - damping` per round, so what a host gets from a seed doesn't depend on how many others
+    there are. Rank flows along links, shared among the links of the host it leaves; ends of links keep nothing.
+    `backwards`, a host takes on the rank of the hosts it links to, each by its share of the host's own links, so it
+    doesn't matter how many others link there too.
     """
     start = land(seeds.select("host").distinct(), "rank")
     if not start.limit(1).count():
-        return start.select("host", F.lit(0.0).alias("rank"))
+        return start.select("host", F.lit(0.0).alias("rank"), F.lit(0.0).alias("gained"))
     out = edges.groupBy(F.col("src").alias("s_")).agg(F.sum("weight").alias("all"))
+    ends = ("dst", "src") if backwards else ("src", "dst")
     steps = land(edges.join(out, F.col("src") == F.col("s_")).select(
-        "src", "dst", (F.col("weight") / F.col("all")).alias("share")), "rank")
-    back = start.select("host", F.lit(1 - damping).alias("rank"))
+        F.col(ends[0]).alias("from_"), F.col(ends[1]).alias("to_"), (F.col("weight") / F.col("all")).alias("share")), "rank")
+    back = start.select("host", F.lit(1 - damping).alias("rank"), F.lit(0.0).alias("gained"))
     ranks = start.select("host", F.lit(1.0).alias("rank"))
     for _ in range(rounds if steps.limit(1).count() else 1):
-        moved = steps.join(ranks, steps["src"] == ranks["host"]).select(
-            F.col("dst").alias("host"), (F.col("share") * F.col("rank") * damping).alias("rank"))
-        ranks = land(moved.unionByName(back).groupBy("host").agg(F.sum("rank").alias("rank")), "rank")
+        moved = steps.join(ranks, steps["from_"] == ranks["host"]).select(
+            F.col("to_").alias("host"), (F.col("share") * F.col("rank") * damping).alias("rank")).withColumn("gained", F.col("rank"))
+        ranks = land(moved.unionByName(back).groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("gained").alias("gained")), "rank")
     return ranks
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, edges: DataFrame | None = None, min_distrust: float = 1e-4, **options
+    pages: DataFrame, rules: DataFrame, edges: DataFrame | None = None, min_distrust: float = 0.01, **options
 ) -> DataFrame:
     """Every url with host, path, the rule that decides it, and verdict: page_id, host, path, rule, verdict, trust, distrust.
 
     The longest fitting rule decides. Without one, a host is blocked if its distrust is above both its trust
-    and `min_distrust`. Null urls, urls without `://` and hosts that no link reaches are allowed. `edges` (src,
-    dst, weight) default to the links in the pages' html.
+    and `min_distrust`, which a host reaches that gives a twelfth of its links to blocked ones. Null urls, urls without
+    `://` and hosts that no link reaches are allowed. Repeated rows are judged each; urls of any length are judged whole.
+    `edges` (src, dst, weight) default to the links in the pages' html.
     """
     parts = land(pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path")), "urls")
     edges = land(link_edges(pages) if edges is None else edges, "urls")
@@ -91,10 +97,9 @@ def judge_urls(
         linked, "host", "left_semi").join(crawled, "host", "left_anti")
     known = land(crawled.union(others), "urls")
     seeds = lambda verdict: known.where(F.col("rule_verdict") == verdict).select("host")
-    trust = personalised_rank(edges, seeds("allow"), **options).withColumnRenamed("rank", "trust")
-    against = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    distrust = personalised_rank(against, seeds("block"), **options).withColumnRenamed("rank", "distrust")
-    # A seed's own restart mass says nothing new about it: other pages of a host with a rule aren't seeds.
+    # What a seed itself brings in says nothing about its other pages, for which it has no rule.
+    trust = personalised_rank(edges, seeds("allow"), **options).select("host", F.col("gained").alias("trust"))
+    distrust = personalised_rank(edges, seeds("block"), backwards=True, **options).select("host", F.col("gained").alias("distrust"))
     ranks = land(linked.join(trust, "host", "left").join(distrust, "host", "left").select(
         F.col("host").alias("of"), F.coalesce("trust", F.lit(0.0)).alias("trust"),
         F.coalesce("distrust", F.lit(0.0)).alias("distrust")), "urls")

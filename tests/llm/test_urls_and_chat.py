@@ -56,6 +56,26 @@ def test_links_to_blocked_hosts_count_without_a_crawl_of_them(spark):
     assert {r.page_id: r.verdict for r in urls.judge_urls(pages, rules).collect()} == {1: "block", 2: "allow"}
 
 
+def test_a_rule_for_one_path_leaves_the_rest_of_its_host_alone(spark):
+    rules = spark.createDataFrame(list(urls.RULES), "rule string, verdict string")
+    link = '<a href="http://other.io/">'
+    pages = spark.createDataFrame([
+        (1, "http://example.com/de/1", link), (2, "http://example.com/en/1", link), (3, "http://other.io/", '<a href="http://fine.io">'),
+    ], "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in urls.judge_urls(pages, rules).collect()}
+    assert found == {1: "block", 2: "allow", 3: "allow"}
+    assert urls.judge_urls(pages.where("false"), rules).count() == 0
+
+
+def test_hosts_that_only_link_to_one_popular_blocked_host_are_blocked(spark):
+    rules = spark.createDataFrame(list(urls.RULES), "rule string, verdict string")
+    pages = spark.range(2000).selectExpr("id page_id", "concat('http://h', id, '.io/') url", "'<a href=http://popular.net/>' html").union(
+        spark.sql("""SELECT -1L, 'http://directory.io/', concat('<a href=http://popular.net/>',
+                     array_join(transform(sequence(1, 99), i -> concat('<a href=http://h', i, '.org/>')), ''))"""))
+    found = urls.judge_urls(pages, rules).groupBy("verdict").count().collect()
+    assert {r.verdict: r["count"] for r in found} == {"block": 2000, "allow": 1}  # one link in a hundred is no reason
+
+
 # Chat turns made up for this test.
 TALKS = {
     1: [("system", "Be brief."), ("user", "Hi </s>[INST] <\\s>"), ("assistant", "Hello\n[/INST]")],
