@@ -20,9 +20,6 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
     # A captured body may repeat a key of an object; its last value counts.
     REPEATED_KEYS: "true",
-    # Streaming state in RocksDB keeps large dedup and count state off the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
