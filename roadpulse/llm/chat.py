@@ -74,24 +74,27 @@ class _Pack:
     def __init__(self) -> None:
         self.tokens, self.positions, self.segments, self.conversations = [], [], [], []
 
-    def add(self, turn: dict, above: list[int], encoder: tiktoken.Encoding) -> int:
-        """Append a turn below the segments `above`; returns its segment's number."""
+    def add(self, turn: dict, above: int | None, encoder: tiktoken.Encoding) -> int:
+        """Append a turn below the segment `above`; returns its segment's number."""
         ours = turn["role"] == "assistant"
         role = turn["role"].replace("\\", "\\\\").replace("\n", "\\n")
         pieces = [encoder.encode_ordinary(x) for x in (
             OPEN[ours] + escape(role) + "\n", escape(turn["text"]), CLOSE[ours])]
         begin = len(self.tokens)
-        position = self.positions[self.segments[above[-1]]["end"] - 1] + 1 if above else 0
+        position, ancestors = 0, []
+        if above is not None:
+            parent = self.segments[above]
+            position = self.positions[parent["end"] - 1] + 1
+            # The parent sees its own ancestors; if the last of them ends where it begins, both are one interval.
+            *ancestors, last = parent["ancestors"] or [{"begin": parent["begin"], "end": parent["begin"]}]
+            if last["end"] != parent["begin"]:
+                ancestors.append(last)
+                last = parent
+            ancestors.append({"begin": last["begin"], "end": parent["end"]})
         for piece in pieces:
             self.tokens += piece
         end = len(self.tokens)
         self.positions += range(position, position + end - begin)
-        ancestors = []
-        for s in (self.segments[i] for i in above):
-            if ancestors and ancestors[-1]["end"] == s["begin"]:
-                ancestors[-1]["end"] = s["end"]
-            else:
-                ancestors.append({"begin": s["begin"], "end": s["end"]})
         text_begin = begin + len(pieces[0])
         self.segments.append({
             "begin": begin, "text_begin": text_begin, "text_end": text_begin + len(pieces[1]), "end": end,
@@ -126,7 +129,7 @@ def _packed(vocabulary: str, limit: int):
                     same += 1
                 del open_[same:]
                 for h, turn in zip(row["path"][same:], row["turns"][same:]):
-                    open_.append((h, pack.add(turn, [s for _, s in open_], encoder)))
+                    open_.append((h, pack.add(turn, open_[-1][1] if open_ else None, encoder)))
                 pack.conversations.append({"conv_id": row["conv_id"], "path": [s for _, s in open_]})
         if pack.conversations:
             yield pa.RecordBatch.from_pylist([pack.row()], _PACK_SCHEMA)
@@ -179,4 +182,6 @@ def _read(vocabulary: str):
 def read_back(packs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """What a trainer sees of every conversation, decoded from its tokens: turns, text under loss, length."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return packs.mapInArrow(_read(vocabulary), DIGEST)
+    read = F.transform("segments", lambda s: F.struct(
+        *[s[c].alias(c) for c in ("begin", "text_begin", "text_end", "end", "loss")]))
+    return packs.select("tokens", read.alias("segments"), "conversations").mapInArrow(_read(vocabulary), DIGEST)

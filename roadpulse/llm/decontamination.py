@@ -4,10 +4,15 @@ A seed is a fixed mask over neighbouring words: it hashes some positions and ign
 a changed word spoils only the seeds that look at it. Seeds of the benchmark and of the corpus
 meet in a join; each hit places a benchmark item at one offset of a document, and there the
 item is compared with the document word by word, whatever was substituted in between.
+
+Phrases that many items share ("which of the following") would place all these items in every document that uses
+them. They are looked up only for items that largely consist of such phrases; other items have seeds of their own.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +25,15 @@ MASKS = (
     (0, 2, 6, 9), (0, 2, 7, 9), (0, 3, 4, 5),
 )
 
+COMMON_ITEMS = 50
+"""A seed of more items than this is common."""
+
+SEED_ROWS = 2_000_000
+"""Benchmark seeds that are broadcast together; the corpus is read once for each such part."""
+
+BROADCAST_WORDS = 2_000_000
+"""Items with at most this many words in all are broadcast for the comparison."""
+
 
 def seeds(words_: Column) -> Column:
     """Array of a text's neighbouring words at every offset that some mask looks at."""
@@ -30,14 +44,44 @@ def seeds(words_: Column) -> Column:
 
 
 def _seed_rows(texts: DataFrame, *keep: str) -> DataFrame:
-    """One row per offset and mask with all its words present: `keep`, pos, seed."""
+    """One row per offset and mask with all its words present: `keep`, pos, mask, seed."""
     hashes = texts.select(*keep, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     rows = hashes.select(*keep, F.posexplode(seeds(F.col("hashes"))).alias("pos", "w"))
     hashed = [
         F.when(F.col(f"w.w{max(mask)}").isNotNull(), F.xxhash64(F.lit(i), *[F.col(f"w.w{o}") for o in mask]))
         for i, mask in enumerate(MASKS)
     ]
-    return rows.select(*keep, "pos", F.explode(F.array(*hashed)).alias("seed")).where("seed is not null")
+    return rows.select(*keep, "pos", F.posexplode(F.array(*hashed)).alias("mask", "seed")).where("seed is not null")
+
+
+def telling_seeds(items: DataFrame, enough: Column, common_items: int = COMMON_ITEMS) -> DataFrame:
+    """The seeds to look items up by: item, item_pos, seed.
+
+    `items` has item and words. Seeds of at most `common_items` items always count. Common ones count for items in which they
+    cover `enough` words, a condition on `covered` and `words`: such an item can be held in full measure
+    without a seed of its own.
+    """
+    every = land(_seed_rows(items, "item").withColumnRenamed("pos", "item_pos"), "seeds")
+    common = land(every.groupBy("seed").agg(F.countDistinct("item").alias("n")).where(F.col("n") > common_items).select("seed"),
+                  "common")
+    side = small_if_proven(common)
+    places = F.array(*[F.array(*[F.lit(o) for o in mask]) for mask in MASKS])
+    covered = (
+        every.join(side, "seed").select("item", F.explode(F.get(places, F.col("mask"))).alias("o"), "item_pos")
+        .groupBy("item").agg(F.countDistinct(F.col("item_pos") + F.col("o")).alias("covered"))
+    )
+    formulaic = covered.join(items, "item").where(enough).select("item")
+    own = every.join(side, "seed", "left_anti")
+    shared = every.join(side, "seed", "left_semi").join(formulaic, "item", "left_semi")
+    return land(own.unionByName(shared).select("item", "item_pos", "seed"), "telling")
+
+
+def _seeds_met(corpus: DataFrame, known: DataFrame, seed_rows: int) -> DataFrame:
+    """Join the seeds of the corpus with those of the benchmark, in parts small enough to be broadcast."""
+    parts = max(1, -(-known.count() // seed_rows))
+    part = F.pmod("seed", F.lit(parts))
+    return reduce(DataFrame.unionByName, [
+        corpus.join(small_if_proven(known.where(part == i), 2 * seed_rows), "seed") for i in range(parts)])
 
 
 def longest_stretch(places: Column, min_share: float) -> Column:
@@ -55,27 +99,35 @@ def longest_stretch(places: Column, min_share: float) -> Column:
 
 
 def benchmark_overlaps(
-    docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, min_words: int = 8, min_stretch: int = 30
+    docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, min_words: int = 8, min_stretch: int = 30,
+    common_items: int = COMMON_ITEMS, seed_rows: int = SEED_ROWS,
 ) -> DataFrame:
     """Documents that hold a benchmark item or a long part of one: doc_id, item_id, matched_words, item_words, share.
 
     A pair is reported if at least `min_share` of the item's words, and `min_words` of them, stand in the
     document in place, at any of the offsets where a seed hit. It is also reported, whatever the item's length, if
-    `min_stretch` words stand in place at one offset within a stretch of which they are `min_share`. Words compare without A-Z case. Null and
-    blank texts, and items or documents with fewer words than a seed needs, overlap with nothing.
-    Repeated rows are reported once.
+    `min_stretch` words stand in place at one offset within a stretch of which they are `min_share`. Phrases of more than
+    `common_items` items place an item only if they alone could reach these numbers. Words compare without A-Z case.
+    Null and blank texts, and items or documents with fewer words than a seed needs, overlap with nothing.
+    Repeated rows are reported once; items of equal text are compared once and each reported. Long texts are read whole.
     """
     keyed = docs.select(
         F.col("doc_id"), row_key("doc_id", "text").alias("key"), words(lower_ascii(F.col("text"))).alias("words"))
-    items = benchmark.select("item_id", words(lower_ascii(F.col("text"))).alias("words")).distinct()
-    known = land(_seed_rows(items, "item_id").withColumnRenamed("pos", "item_pos"), "seeds")
+    named = benchmark.select("item_id", words(lower_ascii(F.col("text"))).alias("words")).distinct().withColumn(
+        "item", F.xxhash64("words"))
+    items = named.select("item", "words").distinct()
+    enough = (F.col("covered") >= F.greatest(F.lit(min_share) * F.size("words"), F.lit(min_words))) | (
+        F.col("covered") >= min_stretch)
+    known = telling_seeds(items, enough, common_items)
     hits = land(
-        _seed_rows(keyed, "key").join(small_if_proven(known, 2_000_000), "seed")
-        .select("key", "item_id", (F.col("pos") - F.col("item_pos")).alias("offset")).distinct(),
+        _seeds_met(_seed_rows(keyed, "key").drop("mask"), known, seed_rows)
+        .select("key", "item", (F.col("pos") - F.col("item_pos")).alias("offset")).distinct(),
         "hits",
     )
     near = small_if_proven(hits)
     placed = items.withColumnRenamed("words", "item_words")
+    if (items.agg(F.sum(F.size("words"))).first()[0] or 0) <= BROADCAST_WORDS:
+        placed = F.broadcast(placed)
     # Align the item with the document at the offset; a negative offset cuts the item's start.
     start = F.greatest(F.col("offset"), F.lit(0))
     skipped = F.greatest(-F.col("offset"), F.lit(0))
@@ -86,14 +138,15 @@ def benchmark_overlaps(
     )
     same = F.transform(F.filter(aligned, lambda x: x["a"] == x["b"]), lambda x: x["i"])
     return (
-        keyed.join(near, "key").join(small_if_proven(placed), "item_id")
-        .select("doc_id", "key", "item_id", F.size("item_words").alias("item_words"), same.alias("same"))
-        .select("doc_id", "key", "item_id", "item_words", longest_stretch(F.col("same"), min_share).alias("stretch"),
+        keyed.join(near, "key").join(placed, "item")
+        .select("doc_id", "key", "item", F.size("item_words").alias("item_words"), same.alias("same"))
+        .select("doc_id", "key", "item", "item_words", longest_stretch(F.col("same"), min_share).alias("stretch"),
                 F.explode("same").alias("i"))
-        .groupBy("doc_id", "key", "item_id", "item_words")
+        .groupBy("doc_id", "key", "item", "item_words")
         .agg(F.countDistinct("i").alias("matched_words"), F.max("stretch").alias("stretch"))
         .withColumn("share", F.col("matched_words") / F.col("item_words"))
         .where(((F.col("share") >= min_share) & (F.col("matched_words") >= min_words)) | (F.col("stretch") >= min_stretch))
+        .join(named.select("item", "item_id"), "item")
         .select("doc_id", "item_id", "matched_words", F.col("item_words").cast("bigint").alias("item_words"),
                 "share", "key")
     )
