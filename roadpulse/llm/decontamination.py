@@ -25,6 +25,9 @@ MASKS = (
     (0, 2, 6, 9), (0, 2, 7, 9), (0, 3, 4, 5),
 )
 
+SECONDS = max(mask[1] for mask in MASKS)
+"""The second word that a mask looks at is at most this far from the first."""
+
 COMMON_ITEMS = 50
 """A seed of more items than this is common."""
 
@@ -43,25 +46,32 @@ def seeds(words_: Column) -> Column:
     ])
 
 
-def _seed_rows(texts: DataFrame, *keep: str) -> DataFrame:
-    """One row per offset and mask with all its words present: `keep`, pos, mask, seed."""
+def _lead_rows(texts: DataFrame, *keep: str) -> DataFrame:
+    """One row per offset and pair of words that a mask can begin with: `keep`, pos, w, second, lead."""
     hashes = texts.select(*keep, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     rows = hashes.select(*keep, F.posexplode(seeds(F.col("hashes"))).alias("pos", "w"))
-    hashed = [
-        F.when(F.col(f"w.w{max(mask)}").isNotNull(), F.xxhash64(F.lit(i), *[F.col(f"w.w{o}") for o in mask]))
-        for i, mask in enumerate(MASKS)
-    ]
-    return rows.select(*keep, "pos", F.posexplode(F.array(*hashed)).alias("mask", "seed")).where("seed is not null")
+    pairs = [F.when(F.col(f"w.w{o}").isNotNull(), F.xxhash64("w.w0", f"w.w{o}")) for o in range(1, SECONDS + 1)]
+    return rows.select(*keep, "pos", "w", F.posexplode(F.array(*pairs)).alias("second", "lead")).where("lead is not null")
+
+
+def _seed_rows(leads: DataFrame, *keep: str) -> DataFrame:
+    """One row per offset and mask with all its words present: `keep`, pos, lead, mask, seed."""
+    hashed = lambda i: F.struct(F.lit(i).alias("mask"), F.when(
+        F.col(f"w.w{MASKS[i][-1]}").isNotNull(), F.xxhash64(F.lit(i), *[F.col(f"w.w{o}") for o in MASKS[i]])).alias("seed"))
+    of_pair = F.coalesce(*[
+        F.when(F.col("second") == o - 1, F.array(*[hashed(i) for i, mask in enumerate(MASKS) if mask[1] == o]))
+        for o in range(1, SECONDS + 1)])
+    return leads.select(*keep, "pos", "lead", F.inline(of_pair)).where("seed is not null")
 
 
 def telling_seeds(items: DataFrame, enough: Column, common_items: int = COMMON_ITEMS) -> DataFrame:
-    """The seeds to look items up by: item, item_pos, seed.
+    """The seeds to look items up by: item, item_pos, lead, seed.
 
     `items` has item and words. Seeds of at most `common_items` items always count. Common ones count for items in which they
     cover `enough` words, a condition on `covered` and `words`: such an item can be held in full measure
     without a seed of its own.
     """
-    every = land(_seed_rows(items, "item").withColumnRenamed("pos", "item_pos"), "seeds")
+    every = land(_seed_rows(_lead_rows(items, "item"), "item").withColumnRenamed("pos", "item_pos"), "seeds")
     common = land(every.groupBy("seed").agg(F.countDistinct("item").alias("n")).where(F.col("n") > common_items).select("seed"),
                   "common")
     side = small_if_proven(common)
@@ -73,15 +83,24 @@ def telling_seeds(items: DataFrame, enough: Column, common_items: int = COMMON_I
     formulaic = covered.join(items, "item").where(enough).select("item")
     own = every.join(side, "seed", "left_anti")
     shared = every.join(side, "seed", "left_semi").join(formulaic, "item", "left_semi")
-    return land(own.unionByName(shared).select("item", "item_pos", "seed"), "telling")
+    return land(own.unionByName(shared).select("item", "item_pos", "lead", "seed"), "telling")
 
 
 def _seeds_met(corpus: DataFrame, known: DataFrame, seed_rows: int) -> DataFrame:
-    """Join the seeds of the corpus with those of the benchmark, in parts small enough to be broadcast."""
+    """Join the seeds of the corpus, given by its leading pairs, with those of the benchmark.
+
+    Most places of a corpus hold no pair of words that a benchmark seed begins with, and need no further look. Seeds
+    are met in parts small enough to be broadcast.
+    """
     parts = max(1, -(-known.count() // seed_rows))
-    part = F.pmod("seed", F.lit(parts))
-    return reduce(DataFrame.unionByName, [
-        corpus.join(small_if_proven(known.where(part == i), 2 * seed_rows), "seed") for i in range(parts)])
+
+    def met(part: int) -> DataFrame:
+        ours = known.where(F.pmod("lead", F.lit(parts)) == part)
+        leads = small_if_proven(ours.select("lead").distinct(), 2 * seed_rows)
+        near = _seed_rows(corpus.join(leads, "lead", "left_semi"), "key")
+        return near.select("key", "pos", "seed").join(small_if_proven(ours.drop("lead"), 2 * seed_rows), "seed")
+
+    return reduce(DataFrame.unionByName, map(met, range(parts)))
 
 
 def longest_stretch(places: Column, min_share: float) -> Column:
@@ -120,7 +139,7 @@ def benchmark_overlaps(
         F.col("covered") >= min_stretch)
     known = telling_seeds(items, enough, common_items)
     hits = land(
-        _seeds_met(_seed_rows(keyed, "key").drop("mask"), known, seed_rows)
+        _seeds_met(_lead_rows(keyed, "key"), known, seed_rows)
         .select("key", "item", (F.col("pos") - F.col("item_pos")).alias("offset")).distinct(),
         "hits",
     )
