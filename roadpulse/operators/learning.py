@@ -1,9 +1,9 @@
-"""Learning on jam sightings: a slow-sighting classifier and a speed forecast.
+"""Learning on jam sightings: a slow-sighting classifier, a speed forecast and a clearance forecast.
 
 Features are where and when a sighting happens: commune, country, street,
-street end and the UTC hour of the week. Both models train with Spark (MLlib
+street end and the UTC hour of the week. The models train with Spark (MLlib
 for the classifier, grouped aggregates for the forecast), so training data is
-never gathered on the driver; both are saved so later runs score without
+never gathered on the driver; they are saved so later runs score without
 retraining.
 """
 
@@ -135,3 +135,50 @@ def forecast_for(model: DataFrame, rows: DataFrame) -> DataFrame:
     return with_cell.join(st, on_street, "left").select(
         "g.*", F.coalesce("g.forecast_speedkmh", "s.street_speed", F.lit(overall)).alias("predicted")
     )
+
+
+# ---- clearance forecast --------------------------------------------------------------------
+
+PLACE = ["country_cat", "commune_cat", "streetname_cat"]
+
+
+def jam_courses(rows: DataFrame) -> DataFrame:
+    """One row per jam: idjam, where its first sighting was, first_seen and the minutes until its last sighting."""
+    place = F.struct("commune", "country", "streetname", "streetend")
+    seen = rows.groupBy("idjam").agg(
+        F.min_by(place, "timestamp").alias("place"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    minutes = (F.unix_micros("last_seen") - F.unix_micros("first_seen")) / 60_000_000
+    return seen.select("idjam", "place.*", "first_seen", minutes.alias("minutes"))
+
+
+def fit_clearance(courses: DataFrame) -> DataFrame:
+    """Median minutes and number of jams overall, per country, commune and street.
+
+    A null in a column of `PLACE` stands for all its values. Medians, unlike means, keep the absolute error
+    small although a few jams last for days; they are sketches, so a busy street needs no more memory than a quiet one.
+    """
+    placed = features(courses.withColumnRenamed("first_seen", "timestamp"))
+    return placed.rollup(*PLACE).agg(
+        F.count(F.lit(1)).alias("jams"), F.percentile_approx("minutes", 0.5).alias("median"))
+
+
+def forecast_clearance(model: DataFrame, courses: DataFrame, prior_jams: float = 100.0) -> DataFrame:
+    """(idjam, first_seen, minutes) for every jam, from the place of its first sighting alone.
+
+    From the overall median on, each finer level pulls the forecast toward its own median, the more the more jams it
+    has: with `prior_jams` of them half way. Places never seen before keep the forecast of the level above. With
+    nothing learned the forecast is 0.
+    """
+    overall = model.where(F.col(PLACE[0]).isNull()).first()
+    minutes = F.lit(float(overall["median"] or 0) if overall else 0.0)
+    jams = features(courses.select("idjam", "first_seen", *CATEGORIES, F.col("first_seen").alias("timestamp")))
+    for depth in range(1, len(PLACE) + 1):
+        keys = PLACE[:depth]
+        exact = F.col(keys[-1]).isNotNull()
+        if depth < len(PLACE):
+            exact &= F.col(PLACE[depth]).isNull()
+        level = model.where(exact).select(*keys, F.col("jams").alias(f"n{depth}"), F.col("median").alias(f"m{depth}"))
+        jams = jams.join(level, keys, "left")
+        pulled = (F.col(f"n{depth}") * F.col(f"m{depth}") + prior_jams * minutes) / (F.col(f"n{depth}") + prior_jams)
+        minutes = F.coalesce(pulled, minutes)
+    return jams.select("idjam", "first_seen", minutes.alias("minutes"))

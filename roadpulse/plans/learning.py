@@ -1,9 +1,9 @@
-"""Learning queries: which sightings will be slow, and how fast a street runs by hour of week."""
+"""Learning queries: which sightings will be slow, how fast a street runs by hour of week, how long a jam will last."""
 
 from __future__ import annotations
 
 import os
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -55,3 +55,21 @@ def fit_speed_model(spark: SparkSession, folder: str, model_path: str) -> DataFr
 def jam_speed_model(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast speed per commune, country, street and UTC hour of week."""
     return fit_speed_model(spark, folder, os.path.join(run_dir(spark, "speed_model"), "model"))
+
+
+def forecast_clearance_from(spark: SparkSession, folder: str, start: datetime, model_path: str) -> DataFrame:
+    """Learn from sightings before `start`, save the model, load it and forecast the jams first seen from then on."""
+    path = os.path.join(run_dir(spark, "clearance"), "sightings")
+    M.feed_rows(deduped(spark, folder, JAMS), JAMS).write.parquet(path)
+    rows = spark.read.parquet(path)
+    past = L.jam_courses(rows.where(F.col("timestamp") < F.lit(start)))
+    L.fit_clearance(past).write.mode("overwrite").parquet(model_path)
+    new = L.jam_courses(rows).where(F.col("first_seen") >= F.lit(start))
+    return L.forecast_clearance(spark.read.parquet(model_path), new)
+
+
+def jam_clearance_forecast(
+    spark: SparkSession, folder: str, start: datetime = datetime(2026, 3, 7, tzinfo=UTC)
+) -> DataFrame:
+    """How many minutes each jam first seen from `start` on will last, told at its first sighting."""
+    return forecast_clearance_from(spark, folder, start, os.path.join(run_dir(spark, "clearance"), "model"))

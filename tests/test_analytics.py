@@ -140,3 +140,27 @@ def test_speed_forecast_beats_overall_mean_on_held_out_day(spark):
     mean = train.agg(F.avg("speedkmh")).collect()[0][0]
     mae = np.mean([abs(r.speedkmh - r.predicted) for r in pred])
     assert mae < np.mean([abs(r.speedkmh - mean) for r in pred])
+
+
+def test_clearance_forecast_moves_from_the_overall_median_toward_the_street(spark):
+    schema = "idjam string, timestamp timestamp, commune string, country string, streetname string, streetend string"
+    jam = lambda name, street, minutes, commune="c": [
+        (name, T0 + dt.timedelta(minutes=m), commune, "cl", street, None) for m in (0, minutes / 2, minutes)]
+    past = [r for i in range(20) for r in jam(f"a{i}", "long", 60)] + [r for i in range(40) for r in jam(f"b{i}", None, 10)]
+    model = L.fit_clearance(L.jam_courses(spark.createDataFrame(past, schema)))
+    new = L.jam_courses(spark.createDataFrame(jam("x", "long", 5) + jam("y", None, 5) + jam("z", "new", 5, None), schema))
+    got = {r.idjam: r.minutes for r in L.forecast_clearance(model, new, prior_jams=20).collect()}
+    assert got == pytest.approx({"x": 35.0, "y": 10.0, "z": 10.0})
+    assert {r.minutes for r in L.forecast_clearance(model.where("false"), new).collect()} == {0.0}
+
+
+def test_clearance_forecast_stays_near_the_median_where_places_tell_little(spark):
+    start = dt.datetime(2026, 3, 7, tzinfo=dt.UTC)
+    rows = analytics._jams(spark, _folder())
+    actual = {r.idjam: r.minutes for r in L.jam_courses(rows).where(F.col("first_seen") >= F.lit(start)).collect()}
+    past = [r.minutes for r in L.jam_courses(rows.where(F.col("timestamp") < F.lit(start))).collect()]
+    got = {r.idjam: r.minutes for r in learning.jam_clearance_forecast(spark, _folder(), start).collect()}
+    assert got.keys() == actual.keys() and len(got) >= 100 and min(got.values()) >= 0
+    error = np.mean([abs(got[k] - actual[k]) for k in actual])
+    plain = np.mean([abs(np.median(past) - m) for m in actual.values()])
+    assert error <= 1.02 * plain
