@@ -153,6 +153,7 @@ def extract(last: DataFrame, feed: Feed) -> DataFrame:
     """Flat records of the feed from each last response, stamped with the capture time (ms).
 
     Columns are the feed's stored columns plus `captured_at`, `visit_id` and `position`, which order the records.
+    An element's fields are exploded, as a filter on them would be pushed below their parse and repeat it.
     """
     p = F.col("payload")
     elements = (
@@ -162,7 +163,7 @@ def extract(last: DataFrame, feed: Feed) -> DataFrame:
             "captured_at",
             F.posexplode(object_elements(p, feed.payload_array)).alias("position", "element"),
         )
-        .select(*RECORD_ORDER, parse_fields(F.col("element"), _element_schema(feed)).alias("e"))
+        .select(*RECORD_ORDER, F.explode(F.array(parse_fields(F.col("element"), _element_schema(feed)))).alias("e"))
     )
     cols = [
         (truncate_millis("captured_at") if f.stored == "timestamp" else F.col(f"e.{f.payload}")).alias(f.stored)

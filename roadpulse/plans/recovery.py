@@ -114,7 +114,7 @@ def missing_records(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     once = first_per_key(records, key, [*feed.columns, *CP.RECORD_ORDER], order=CP.RECORD_ORDER)
     retained = topic(spark, folder, feed.topic)
     earliest = retained.agg(F.min("timestamp")).scalar()
-    return once.where(F.col("timestamp") >= earliest).join(M.decode(retained, feed).select(*key), key, "left_anti").select(*feed.columns)
+    return once.where(F.col("timestamp") >= earliest).join(M.message_keys(M.decode(retained, feed), feed), key, "left_anti").select(*feed.columns)
 
 
 def publish_missing(spark: SparkSession, folder: str, out: str, kafka_servers: str | None = None) -> DataFrame:

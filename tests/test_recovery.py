@@ -77,3 +77,16 @@ def test_live_outputs_reach_the_given_store(spark):
     alert = '{"idAlert":"a","typeAlert":"JAM","timestamp":"2024-01-01T00:00:00Z"}'
     job.process(messages(spark, [("alerts", 0, i, at(), alert) for i in range(2)]), 0)
     assert sent == {"raw": 1, "history": 1, "stats": 1}
+
+
+def test_missing_records_parse_each_text_once(spark, tmp_path):
+    body = json.dumps({"jams": [{"id": i, "speedKMH": 5} for i in ("sent", "lost", None)]})
+    captures(spark, [(1, 1, at(1), "x/api/georss", body)]).write.parquet(f"{tmp_path}/captures.parquet")
+    sent = '{"idJam":"sent","timestamp":"2024-01-01T00:01:00Z"}'
+    messages(spark, [("jams", 0, 0, at(), sent), ("jams", 0, 1, at(), None)]).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    missing = recovery.missing_records(spark, str(tmp_path), JAMS)
+    assert [(r.idjam, r.timestamp) for r in missing.collect()] == [("lost", at(1))]
+    # A filter on a parsed field parses the text anew for each condition.
+    plan = missing._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert filters and not [f for f in filters if "from_json" in f]
