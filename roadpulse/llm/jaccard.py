@@ -31,8 +31,8 @@ PERCENT = 75
 SMALL = 128
 """Sets up to this size have all shingles counted in step 1, larger ones half of them, chosen by hash."""
 
-FLUSH = 4_000_000
-"""Shingles that a task gathers before it hands them on."""
+FLUSH = 500_000
+"""Shingles that a task gathers before it hands them on. It needs over 100 bytes for each while it sorts them."""
 
 COUNTED = "row long, doc_id long, n long, need long, key long, shared long"
 

@@ -24,7 +24,9 @@ SCALE = 10.0
 SAMPLE = 1500
 """Labelled texts to learn from, per language."""
 
-CHUNK = 2_000_000
+CHUNK = 250_000
+"""Characters of text looked at together: a task holds some hundred bytes for each. Results don't depend on it."""
+
 UNKNOWN = "und"
 
 
@@ -41,11 +43,12 @@ def _letters() -> np.ndarray:
     return np.array([ord(chr(i).lower()[0]) if chr(i).isalpha() else 0 for i in range(0x110000)], np.uint32)
 
 
-def _grams(texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashed n-grams of all texts, one array for each n, and where each text begins (0 marks no n-gram)."""
-    joined = "".join(f"{t or ''}\x00" for t in texts)
+def _grams(texts: list[str | None], a: int, b: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashed n-grams of texts a to b, one array for each n, and where each text begins (0 marks no n-gram)."""
+    # The last n-gram of a text reaches over the gap after it, so the next text's first letter is needed too.
+    joined = "".join(f"{t or ''}\x00" for t in texts[a:b]) + "".join(f"{t or ''}\x00"[0] for t in texts[b : b + 1])
     code = _letters()[np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)]
-    begins = np.cumsum([0] + [len(t or "") + 1 for t in texts])[:-1]
+    *begins, size = np.cumsum([0] + [len(t or "") + 1 for t in texts[a:b]])
     out, h = [], np.zeros(len(code) + 1, np.uint64)
     h = code.astype(np.uint64)
     for n in range(1, 4):
@@ -54,7 +57,7 @@ def _grams(texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray]:
             h = h * np.uint64(1_000_003) + np.r_[code[n - 1 :], np.zeros(n - 1, np.uint32)][: len(code)]
         mixed = (h + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(50)
         out.append(np.where(code > 0, mixed % np.uint64(FEATURES - 1) + np.uint64(1), 0).astype(np.int64))
-    return out, begins
+    return [g[:size] for g in out], np.array(begins, np.int64)
 
 
 def _chunks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
@@ -70,7 +73,7 @@ def _chunks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
 
 def _per_text(texts: list[str | None]) -> Iterator[np.ndarray]:
     for a, b in _chunks(texts):
-        grams, begins = _grams(texts[a:b])
+        grams, begins = _grams(texts, a, b)
         ends = np.r_[begins[1:], len(grams[0])]
         for i, j in zip(begins, ends):
             own = np.concatenate([g[i:j] for g in grams])
@@ -140,7 +143,7 @@ def _predict(model: Model):
             texts = batch.column("text").to_pylist()
             langs, scores = [], []
             for a, b in _chunks(texts):
-                grams, begins = _grams(texts[a:b])
+                grams, begins = _grams(texts, a, b)
                 total, count = np.zeros((b - a, len(model.languages))), np.zeros(b - a)
                 for g in grams:
                     count += np.add.reduceat(g > 0, begins, dtype=np.int64)

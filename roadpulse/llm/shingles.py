@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE = 5
-CHUNK = 2_000_000
+CHUNK = 250_000
 """Bytes of text hashed together; a longer text is a chunk of its own."""
 
 _BYTES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
