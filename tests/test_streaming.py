@@ -12,7 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
+from helpers import at, messages
 from roadpulse.feeds import JAMS, TOPIC_MESSAGE_SCHEMA
+from roadpulse.operators import messages as M
 from roadpulse.plans.streams import cut_over, run_traffic
 from roadpulse.sources.batchlog import BatchLog
 from roadpulse.sources.landed import MinuteReader
@@ -264,3 +266,12 @@ def test_resume_after_compaction(spark):
     assert _area(resumed, spark) == EXPECTED
     assert len(resumed.read_raw(spark).collect()) == 10
     assert sorted(r.idjam for r in resumed.read_history(spark).collect()) == list("abcdefghi")
+
+
+def test_rows_of_earlier_batches_are_left_out_without_a_join(spark):
+    jam = lambda id_, speed: f'{{"idJam":"{id_}","speedKmh":{speed},"timestamp":"2024-01-01T00:00:00Z"}}'
+    batch = messages(spark, [("jams", 0, i, at(i), v) for i, v in enumerate([jam("new", 1), jam("old", 2), jam("new", 3), "{}"])])
+    known = spark.createDataFrame([("old", at()), ("new", at(5))], "idjam string, timestamp timestamp")
+    rows = M.dedup_first_arrival(M.decode(batch, JAMS), JAMS, known)
+    assert [(r.idjam, r.speedkmh, r.offset) for r in rows.collect()] == [("new", 1.0, 0)]
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
